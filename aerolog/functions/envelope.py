@@ -18,17 +18,26 @@ BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=
 JSON_SPACE = " \t\n\r"
 
 
+def _encoded_name_pattern(name: str) -> str:
+    """Regex of every spelling of ``name`` in a form: each character literal or ``%XX``."""
+    parts = []
+    for ch in name:
+        code = "".join(f"[{c.upper()}{c.lower()}]" if c.isalpha() else c for c in f"{ord(ch):02x}")
+        literal = ch if ch.isalnum() else "\\" + ch
+        parts.append(f"(?:{literal}|%{code})")
+    return "".join(parts)
+
+
 def form_field_raw(body, name: str = "data") -> Column:
     """Raw (still URL-encoded) value of the last form field called ``name``.
 
-    The body is split on ``&``; a pair's name is form-decoded before the
-    comparison.  A pair without ``=`` has an empty value.  Null when the body
-    is null or has no such field.
+    Fields are separated by ``&``; a field's name is what precedes its first
+    ``=`` and is compared after form decoding, so every spelling of ``name``
+    (plain letters or ``%XX`` escapes) matches.  A field without ``=`` has an
+    empty value.  Null when the body is null or has no such field.
     """
-    pairs = F.split(col_of(body), "&")
-    named = F.filter(pairs, lambda p: F.try_url_decode(F.split(p, "=", 2)[0]) == F.lit(name))
-    last = F.try_element_at(named, F.lit(-1))
-    return F.coalesce(F.try_element_at(F.split(last, "=", 2), F.lit(2)), F.when(last.isNotNull(), F.lit("")))
+    pattern = rf"(?:^|&){_encoded_name_pattern(name)}(?:=([^&]*))?(?=&|\z)"
+    return F.try_element_at(F.regexp_extract_all(col_of(body), F.lit(pattern), 1), F.lit(-1))
 
 
 def form_decode(raw) -> Column:

@@ -21,6 +21,8 @@ from aerolog.functions.timezones import col_of
 FIELD_NAMES = ["hpa", "hum", "temp", "iaq", "eco2", "voc"]
 WHOLE, DOTTED = r"\d+", r"[0-9.]+"
 FIELD_KINDS = [WHOLE, WHOLE, WHOLE, DOTTED, WHOLE, DOTTED]
+# ASCII whitespace allowed before a number: space, tab, LF, VT, FF, CR.
+SPACE = r"[ \t\n\x0B\f\r]"
 # Places of the two dotted fields once stored.
 DOTTED_SCALES = {"iaq": 1, "voc": 2}
 
@@ -30,7 +32,7 @@ def message_pattern(allow_negative_temp: bool = False) -> str:
     kinds = list(FIELD_KINDS)
     if allow_negative_temp:
         kinds[2] = r"-?\d+"
-    fields = ";".join(rf"\s*({k})[^;]+" for k in kinds)
+    fields = ";".join(rf"{SPACE}*({k})[^;]+" for k in kinds)
     # The lazy prefix tries the start of the text first, then each 'says:' from the left.
     return rf"(?s)^(?:|.*?says:){fields}\z"
 
@@ -42,8 +44,7 @@ def agent_pattern(token: str = "SensorNode") -> str:
 
 def node_from_agent(agent, token: str = "SensorNode") -> Column:
     """Node id from the final digits of the agent, when it fits a BIGINT; else null."""
-    digits = F.regexp_extract(col_of(agent), agent_pattern(token), 1)
-    return F.when(digits != F.lit(""), digits.try_cast("long"))
+    return F.regexp_extract(col_of(agent), agent_pattern(token), 1).try_cast("long")
 
 
 def _dotted_value(text: Column, scale: int) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aerolog.functions import envelope, grammar
 from aerolog.functions.timezones import DEFAULT_TZ, epoch_second, local_date
+from aerolog.session import evaluate_once
 
 AGENT_TOKEN = "SensorNode"
 
@@ -77,9 +78,13 @@ def classify_requests(parsed: DataFrame) -> DataFrame:
 
 def classified_requests(requests: DataFrame, agent: str = AGENT_TOKEN,
                         allow_negative_temp: bool = False) -> DataFrame:
-    """decode -> identify -> parse -> classify, as one projection over ``requests``."""
-    return classify_requests(parse_readings(identify_nodes(decode_envelopes(requests), agent),
-                                            allow_negative_temp))
+    """decode -> identify -> parse -> classify, as narrow projections over ``requests``.
+
+    The decoded and parsed columns are evaluated once per row before the
+    outcome is computed, so filters on ``outcome`` stay cheap.
+    """
+    parsed = parse_readings(identify_nodes(decode_envelopes(requests), agent), allow_negative_temp)
+    return classify_requests(evaluate_once(parsed))
 
 
 def stamp_readings(kept: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -49,3 +49,16 @@ def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Evaluate every column of ``df`` once per row before later filters use them.
+
+    Catalyst pushes a filter below the projections it reads and substitutes
+    their expressions into it; for deep decode-and-parse trees referenced
+    several times (the request checks) that multiplies the work per row.  A
+    one-row ``inline`` Generate is a node filters cannot cross, so the
+    expensive columns are computed once and later predicates read them as
+    plain values.  It adds no shuffle and stays in whole-stage codegen.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
