@@ -64,6 +64,18 @@ def _finite(c: F.Column) -> F.Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def quantize_samples_flagged(samples: DataFrame) -> DataFrame:
+    """Add the six quantized values and ``q_ok``: all six usable (see :func:`quantize_samples`)."""
+    out = samples
+    ok = F.lit(True)
+    for raw, name, places in QUANTA:
+        c = F.col(raw)
+        target = "long" if places == 0 else f"decimal(10,{places})"
+        out = out.withColumn(name, F.when(_finite(c), F.round(c, places).try_cast(target)))
+        ok = ok & F.col(name).isNotNull()
+    return out.withColumn("q_ok", ok)
+
+
 def quantize_samples(samples: DataFrame) -> DataFrame:
     """Round the six raw floats to stored precision, half away from zero.
 
@@ -71,15 +83,7 @@ def quantize_samples(samples: DataFrame) -> DataFrame:
     (DECIMAL(10,2)).  A sample with a null, NaN, infinite or unrepresentable
     value in any of the six is dropped.
     """
-    out = samples
-    ok = F.lit(True)
-    for raw, name, places in QUANTA:
-        c = F.col(raw)
-        rounded = F.round(c, places)
-        target = "long" if places == 0 else f"decimal(10,{places})"
-        out = out.withColumn(name, F.when(_finite(c), rounded.try_cast(target)))
-        ok = ok & F.col(name).isNotNull()
-    return out.where(ok)
+    return quantize_samples_flagged(samples).where("q_ok").drop("q_ok")
 
 
 def sensor_faults(samples: DataFrame) -> DataFrame:

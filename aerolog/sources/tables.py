@@ -6,6 +6,8 @@ Every reader takes the folder holding the tables as an argument; a table named
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolog import schemas
@@ -15,11 +17,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _local_file(path: str) -> bool:
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    elif "://" in path:
+        return False
+    return os.path.isfile(path)
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                streaming: bool = False, **options) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema."""
+    """Read table ``name`` under ``root`` with its declared schema.
+
+    As a stream, a table stored as a single file is watched through its
+    folder with a file-name filter, since a file stream source needs a folder.
+    """
     schema = schemas.TABLES[name]
     path = table_path(root, name) if fmt == "parquet" else f"{root.rstrip('/')}/{name}"
+    if streaming and _local_file(path):
+        options.setdefault("pathGlobFilter", os.path.basename(path))
+        path = root
     reader = spark.readStream if streaming else spark.read
     reader = reader.schema(schema).format(fmt)
     for key, value in options.items():

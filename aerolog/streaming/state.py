@@ -1,0 +1,100 @@
+"""Stateful per-node functions for ``applyInPandasWithState``.
+
+Spark does not order rows inside a micro-batch, so each function gathers a
+node's rows of the batch, reduces them to one candidate per second as they
+arrive (bounding memory by the batch's distinct seconds), sorts, and scans
+from the saved state.  A row older than the node's last kept one is judged
+against that kept time and dropped, never reordered.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+from aerolog.workers import ship_by_value
+
+ship_by_value(__name__)
+
+
+def _per_second(frames, order_col: str) -> pd.DataFrame:
+    """Lowest ``order_col`` of each second, reducing chunk by chunk."""
+    acc = None
+    for pdf in frames:
+        if len(pdf) == 0:
+            continue
+        part = pdf.sort_values(["t", order_col], kind="stable").drop_duplicates("t")
+        acc = part if acc is None else (pd.concat([acc, part], ignore_index=True)
+                                        .sort_values(["t", order_col], kind="stable").drop_duplicates("t"))
+    return acc
+
+
+def _keep_from(t: np.ndarray, last, gap: int) -> list[int]:
+    """Indices kept by the throttle over sorted distinct seconds, starting from ``last``."""
+    nxt = np.searchsorted(t, t + gap, side="left")
+    i = 0 if last is None else int(np.searchsorted(t, last + gap, side="left"))
+    keep = []
+    while i < len(t):
+        keep.append(i)
+        i = int(nxt[i])
+    return keep
+
+
+def throttle_state_fn(gap: int, order_col: str, columns: list[str]):
+    """State: the node's last kept second.  Emits kept rows with ``columns``."""
+    def fn(key, frames, state):
+        last = state.get[0] if state.exists else None
+        cand = _per_second(frames, order_col)
+        if cand is None:
+            return
+        cand = cand.sort_values("t", kind="stable").reset_index(drop=True)
+        keep = _keep_from(cand["t"].to_numpy(dtype=np.int64), last, gap)
+        if keep:
+            state.update((int(cand["t"].iat[keep[-1]]),))
+            yield cand.iloc[keep][columns]
+    return fn
+
+
+def clean_state_fn(gap: int, columns: list[str]):
+    """Fault cut-off per boot, calibration and quantization gates, then the throttle.
+
+    State per node: last kept second and the boots already faulted.  Rows
+    carry ``q_ok`` (all six quantized values usable) from the projection
+    before this step.
+    """
+    def fn(key, frames, state):
+        if state.exists:
+            last, faulted = state.get
+            faulted = set(int(b) for b in (faulted if faulted is not None else []))
+        else:
+            last, faulted = None, set()
+        frames = [f for f in frames if len(f)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        pdf = pdf.sort_values(["boot_id", "sampled_at", "sample_id"], kind="stable").reset_index(drop=True)
+        error = ((pdf["library_status"] < 0) | (pdf["sensor_status"] < 0)).to_numpy()
+        boots = pdf["boot_id"].to_numpy(dtype=np.int64)
+        cut = np.zeros(len(pdf), dtype=bool)
+        for b in np.unique(boots):
+            idx = np.flatnonzero(boots == b)
+            if int(b) in faulted:
+                cut[idx] = True
+                continue
+            errs = idx[error[idx]]
+            if len(errs):
+                cut[idx[idx >= errs[0]]] = True
+                faulted.add(int(b))
+        ok = (~cut) & (pdf["iaq_accuracy"].to_numpy() != 0) & pdf["q_ok"].to_numpy(dtype=bool)
+        usable = pdf[ok]
+        out = None
+        if len(usable):
+            cand = _per_second([usable], "sample_id").sort_values("t", kind="stable").reset_index(drop=True)
+            keep = _keep_from(cand["t"].to_numpy(dtype=np.int64), last, gap)
+            if keep:
+                last = int(cand["t"].iat[keep[-1]])
+                out = cand.iloc[keep][columns]
+        state.update((last, sorted(faulted)))
+        if out is not None:
+            yield out
+    return fn
