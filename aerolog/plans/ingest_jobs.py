@@ -9,7 +9,13 @@ from aerolog import session
 from aerolog.functions.timezones import DEFAULT_TZ, epoch_second, local_date
 from aerolog.operators import throttle as thr
 from aerolog.operators import validate
-from aerolog.sources import read_node_state, read_requests, sinks
+from aerolog.sources import read_node_state, sinks
+from aerolog.sources import read_requests as _read_requests
+
+def read_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The request log, spread over the cores for the per-row decoding."""
+    return session.spread_small_scan(_read_requests(spark, tables))
+
 
 # Decimal measures cross the Python throttle step as scaled longs.
 _SCALED = {"iaq": 10, "voc": 100}

@@ -62,3 +62,17 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     plain values.  It adds no shuffle and stays in whole-stage codegen.
     """
     return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its files give fewer partitions.
+
+    Request decoding is per-row CPU work done before any shuffle; a table
+    stored as one large row group would run it in a single task.  Large
+    inputs split into many more partitions than cores, so this check never
+    adds a shuffle there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
