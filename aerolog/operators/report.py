@@ -35,16 +35,32 @@ def filter_local_days(readings: DataFrame, day, end_day=None, tz: str = DEFAULT_
     return with_local_date(readings.where(in_local_days("created_at", day, end_day, tz)), tz)
 
 
-def overview_stats(readings: DataFrame, keys: list[str]) -> DataFrame:
-    """nb, earliest, latest and the six rounded display means per ``keys``.
+def overview_partials(readings: DataFrame, keys: list[str]) -> DataFrame:
+    """Mergeable overview figures per ``keys``: nb, earliest, latest, measure sums and counts.
 
     Sums and counts are merged map-side, so a busy node is pre-aggregated
-    before the shuffle.
+    before the shuffle; partials of separate batches merge exactly.
     """
-    agg = readings.groupBy(*keys).agg(
+    return readings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("nb"), F.min("created_at").alias("earliest"),
         F.max("created_at").alias("latest"), *means.sum_count_aggs())
-    return agg.select(*keys, "nb", "earliest", "latest", *means.mean_columns())
+
+
+def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine partial overview figures of the same ``keys``."""
+    return partials.groupBy(*keys).agg(
+        F.sum("nb").alias("nb"), F.min("earliest").alias("earliest"), F.max("latest").alias("latest"),
+        *[F.sum(h).alias(h) for h in means.helper_columns()])
+
+
+def finish_overview(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """nb, earliest, latest and the six rounded display means from partial figures."""
+    return partials.select(*keys, "nb", "earliest", "latest", *means.mean_columns())
+
+
+def overview_stats(readings: DataFrame, keys: list[str]) -> DataFrame:
+    """nb, earliest, latest and the six rounded display means per ``keys``."""
+    return finish_overview(overview_partials(readings, keys), keys)
 
 
 def report_order() -> list:
@@ -66,6 +82,11 @@ def order_overview(labelled: DataFrame, partition: list[str] | None = None) -> D
 def daily_overview(readings: DataFrame, nodes: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per civil day and node: count, first and last time, rounded means, label and position."""
     stats = overview_stats(with_local_date(readings, tz), ["local_date", "node"])
+    return overview_of_stats(stats, nodes)
+
+
+def overview_of_stats(stats: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Label per-(local_date, node) figures and number them in report order."""
     return order_overview(label_nodes(stats, nodes), ["local_date"]).select(*OVERVIEW_COLUMNS)
 
 

@@ -62,6 +62,8 @@ JOBS = {
     "day_over_day_changes": history_jobs.day_over_day_changes,
     "daily_percentiles_approx": history_jobs.daily_percentiles_approx,
     "active_nodes_approx": history_jobs.active_nodes_approx,
+    "measure_anomalies": history_jobs.measure_anomalies,
+    "iaq_forecast": history_jobs.iaq_forecast,
     "drop_after_fault": sample_jobs.drop_after_fault,
     "calibrated_samples": sample_jobs.calibrated_samples,
     "quantized_samples": sample_jobs.quantized_samples,

@@ -240,3 +240,15 @@ def active_nodes_approx(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ,
     """Per civil day: HyperLogLog estimate of distinct nodes storing readings."""
     return _readings(spark, tables, tz).groupBy("local_date").agg(
         F.approx_count_distinct("node", rsd).alias("nodes_est"))
+
+
+def measure_anomalies(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each reading scored against its node's usual values for the season and hour."""
+    from aerolog.operators import models
+    return models.measure_anomalies(scan_readings(spark, tables), tz)
+
+
+def iaq_forecast(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each node's hourly air-quality forecast for the day after its last day with data."""
+    from aerolog.operators import models
+    return models.iaq_forecast(scan_readings(spark, tables), tz)

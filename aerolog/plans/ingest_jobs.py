@@ -60,6 +60,11 @@ def reject_log(spark: SparkSession, tables: str, out: str | None = None) -> Data
     return spark.read.parquet(out).select(*sinks.REJECT_COLUMNS)
 
 
+def rejects_of_ingest(spark: SparkSession, out: str) -> DataFrame:
+    """The reject log written by :func:`ingest` into ``out``."""
+    return sinks.read_rejects(spark, f"{out}/checked")
+
+
 def valid_requests(spark: SparkSession, tables: str, allow_negative_temp: bool = False) -> DataFrame:
     """Valid rows with their epoch second ``t`` (copies not yet removed)."""
     rows = classified(spark, tables, allow_negative_temp).where(F.col("outcome") == "valid")
@@ -87,16 +92,20 @@ def throttled_requests(spark: SparkSession, tables: str, gap_s: int = thr.GAP_S)
 def ingest(spark: SparkSession, requests: DataFrame, out: str, tz: str = DEFAULT_TZ,
            state: DataFrame | None = None, gap_s: int = thr.GAP_S,
            allow_negative_temp: bool = False) -> DataFrame:
-    """Requests to stored readings and rejects under ``out`` (``readings/``, ``rejects/``).
-
-    Validation comes first, so a reject never uses up a node's minute.  With
-    ``state`` (node, last_accepted_at) each node starts from its saved time.
-    Returns the readings written, read back.
+    """Requests to stored readings under ``out``.
+
+    Writes ``<out>/checked`` -- every request's outcome, partitioned by
+    outcome; the non-valid partitions are the reject log -- then throttles
+    the ``valid`` partition into ``<out>/readings`` (partitioned by local
+    date).  Validation comes first, so a reject never uses up a node's minute.
+    With ``state`` (node, last_accepted_at) each node starts from its saved
+    time.  Returns the readings written, read back.
     """
-    rows = validate.classified_requests(requests, allow_negative_temp=allow_negative_temp)
-    sinks.write_rejects(rows.where(F.col("outcome") != "valid").dropDuplicates(["request_id"]),
-                        f"{out}/rejects")
-    valid = rows.where(F.col("outcome") == "valid").withColumn("t", epoch_second("received_at"))
+    checked = f"{out}/checked"
+    sinks.write_checked_requests(
+        validate.classified_requests(requests, allow_negative_temp=allow_negative_temp), checked)
+    valid = (spark.read.parquet(checked).where(F.col("outcome") == "valid")
+             .withColumn("t", epoch_second("received_at")))
     if state is not None:
         valid = thr.drop_recently_seen(valid, state, gap_s)
     readings = _throttled_readings(valid, gap_s, tz)
