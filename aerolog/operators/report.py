@@ -102,6 +102,37 @@ def chart_int(c) -> F.Column:
     return F.col(c).cast("long")
 
 
+def truncate_metrics(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cut the given columns to whole numbers toward zero, as charts show them."""
+    return df.withColumns({c: chart_int(c) for c in columns})
+
+
+def day_extent(overview: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per day: first and last reading over all nodes, and the overview title in local time."""
+    per_day = overview.groupBy("local_date").agg(F.min("earliest").alias("first_at"),
+                                                 F.max("latest").alias("last_at"))
+    title = F.format_string("Overview on %s between %s and %s",
+                            local_date("first_at", tz).cast("string"),
+                            local_time_label("first_at", tz), local_time_label("last_at", tz))
+    return per_day.withColumn("title", title)
+
+
+def node_extent(series: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per node-day of a series: first and last time, and the room title in local time."""
+    per = series.groupBy("local_date", "node").agg(
+        F.first("node_lbl").alias("node_lbl"), F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"))
+    title = F.format_string('Room "%s" on %s between %s and %s', F.col("node_lbl"),
+                            F.col("local_date").cast("string"),
+                            local_time_label("first_at", tz), local_time_label("last_at", tz))
+    return per.withColumn("title", title)
+
+
+def active_node_readings(readings: DataFrame, overview: DataFrame) -> DataFrame:
+    """Readings (with ``local_date``) of the nodes each day's overview lists."""
+    return readings.join(overview.select("local_date", "node"), ["local_date", "node"], "left_semi")
+
+
 def overview_chart(overview: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per day: title, one label per node and six aligned integer arrays in report order."""
     label = F.concat(F.col("node_lbl"), F.lit("@F"), F.col("floor").cast("string"),
@@ -110,10 +141,10 @@ def overview_chart(overview: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
                     *[chart_int(f"avg_{m}").alias(m) for m in CHART_MEASURES])
     per_day = overview.groupBy("local_date").agg(
         F.sort_array(F.collect_list(item)).alias("_items"),
-        F.min("earliest").alias("_first"), F.max("latest").alias("_last"))
+        F.min("earliest").alias("first_at"), F.max("latest").alias("last_at"))
     title = F.format_string("Overview on %s between %s and %s",
-                            local_date("_first", tz).cast("string"),
-                            local_time_label("_first", tz), local_time_label("_last", tz))
+                            local_date("first_at", tz).cast("string"),
+                            local_time_label("first_at", tz), local_time_label("last_at", tz))
     return per_day.select(
         "local_date", title.alias("title"), F.col("_items.label").alias("labels"),
         *[F.col(f"_items.{m}").alias(m) for m in CHART_MEASURES])
@@ -133,6 +164,12 @@ def scale_series(df: DataFrame, pressure_offset: int = PRESSURE_OFFSET) -> DataF
     return df.withColumns({m: disp[m] for m in MEASURES})
 
 
+def order_series(series: DataFrame) -> DataFrame:
+    """Add the 1-based ``position`` by UTC time within each (local_date, node)."""
+    w = Window.partitionBy("local_date", "node").orderBy("created_at", "id")
+    return series.withColumn("position", F.row_number().over(w))
+
+
 def node_series(readings: DataFrame, nodes: DataFrame, tz: str = DEFAULT_TZ,
                 pressure_offset: int = PRESSURE_OFFSET) -> DataFrame:
     """Every node's chart series: one value per node and second, highest id winning.
@@ -144,9 +181,8 @@ def node_series(readings: DataFrame, nodes: DataFrame, tz: str = DEFAULT_TZ,
     rows = with_local_date(readings, tz)
     w = Window.partitionBy("local_date", "node").orderBy("created_at", "id")
     last_of_second = F.coalesce(F.lead("created_at").over(w) != F.col("created_at"), F.lit(True))
-    series = (rows.withColumn("_last", last_of_second).where("_last").drop("_last")
-              .withColumn("position", F.row_number().over(w))
-              .withColumn("label", local_time_label("created_at", tz)))
+    series = order_series(rows.withColumn("_last", last_of_second).where("_last").drop("_last"))
+    series = series.withColumn("label", local_time_label("created_at", tz))
     series = label_nodes(scale_series(series, pressure_offset), nodes)
     return series.select("node", "created_at", "id", "local_date", "label", "node_lbl", "floor", "known",
                          "position", *MEASURES)

@@ -48,8 +48,8 @@ def active_node_readings(spark: SparkSession, tables: str, day: str = "2024-01-0
                          end_day: str = "2024-12-31", tz: str = DEFAULT_TZ) -> DataFrame:
     """For each civil day in range, the readings of every node listed in that day's overview."""
     rows = report.filter_local_days(scan_readings(spark, tables), day, end_day, tz)
-    listed = rows.groupBy("local_date", "node").agg(F.count(F.lit(1)).alias("nb"))
-    return rows.join(listed.select("local_date", "node"), ["local_date", "node"], "left_semi").select(*STORED_COLUMNS)
+    listed = report.overview_stats(rows, ["local_date", "node"])
+    return report.active_node_readings(rows, listed).select(*STORED_COLUMNS)
 
 
 def latest_per_second(spark: SparkSession, tables: str) -> DataFrame:
