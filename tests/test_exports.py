@@ -34,3 +34,12 @@ def test_node_state_written(spark, data_dir, scratch):
     tables = os.path.join(data_dir, "sf0.001")
     state = history_jobs.node_last_accepted(spark, tables, out=f"{scratch}/state")
     assert state.count() == spark.read.parquet(f"{tables}/readings.parquet").select("node").distinct().count()
+
+
+def test_csv_dump_reads_like_parquet(spark, data_dir, scratch):
+    from aerolog.sources import scan_readings
+    tables = os.path.join(data_dir, "sf0.001")
+    parquet = scan_readings(spark, tables)
+    parquet.write.option("header", "true").csv(f"{scratch}/dump/readings")
+    dumped = scan_readings(spark, f"{scratch}/dump", fmt="csv")
+    assert sorted(dumped.collect()) == sorted(parquet.collect())
