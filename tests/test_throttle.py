@@ -111,3 +111,30 @@ def test_laws_on_real_requests(spark, data_dir):
     for ts_ in by_node.values():
         ts_.sort()
         assert all(b - a >= 60 for a, b in zip(ts_, ts_[1:]))
+
+
+def test_tiny_arrow_batches_carry_groups_across(spark):
+    rows = [(i, i % 3, 1_704_067_200 + 2 * i) for i in range(3000)]
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        assert run(spark, rows, chunk_s=600) == brute_force(rows)
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_incremental_ingest_equals_one_batch(spark, data_dir, scratch):
+    """Two ingests, the second starting from the state the first stored, equal one ingest."""
+    from pyspark.sql import functions as F
+
+    from aerolog.plans import ingest_jobs
+    from aerolog.sources import read_requests
+    tables = f"{data_dir}/sf0.01"
+    requests = read_requests(spark, tables)
+    cut = F.lit("2024-07-01 00:00:00").cast("timestamp")
+    first = ingest_jobs.ingest(spark, requests.where(F.col("received_at") < cut), f"{scratch}/a")
+    state = thr.last_accepted(first).select("node", "last_accepted_at")
+    second = ingest_jobs.ingest(spark, requests.where(F.col("received_at") >= cut), f"{scratch}/b", state=state)
+    whole = ingest_jobs.ingest(spark, requests, f"{scratch}/c")
+    assert sorted(first.collect() + second.collect()) == sorted(whole.collect())
