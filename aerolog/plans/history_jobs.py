@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from aerolog import session
 from aerolog.functions import means
-from aerolog.functions.timezones import DEFAULT_TZ, day_minutes, day_start, floor_div
+from aerolog.functions.timezones import DEFAULT_TZ, day_minutes, floor_div
 from aerolog.operators import history, registry, report
 from aerolog.operators import throttle as thr
-from aerolog.schemas import READING_COLUMNS, STORED_COLUMNS
-from aerolog.session import checked_broadcast
+from aerolog.schemas import STORED_COLUMNS
 from aerolog.sources import read_node_state, read_nodes, read_remap, scan_readings, sinks
 
 
