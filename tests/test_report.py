@@ -107,3 +107,28 @@ def test_repeated_autumn_hour_labels(spark):
     series = report.node_series(rows, nodes_df(spark)).orderBy("position").collect()
     assert [s.label for s in series] == ["02:30:00", "02:30:00"]
     assert [s.position for s in series] == [1, 2]
+
+
+def test_session_time_zone_does_not_change_results(spark, data_dir):
+    """Local dates, hours, labels and means come from epoch arithmetic, not the session zone."""
+    import os
+
+    from aerolog.plans import report_jobs
+    tables = os.path.join(data_dir, "sf0.001")
+
+    def snapshot():
+        over = [(r.local_date, r.node, r.position, r.nb, r.avg_iaq)
+                for r in report_jobs.daily_overview(spark, tables).collect()]
+        series = [(r.node, r.id, r.local_date, r.label, r.position)
+                  for r in report_jobs.node_series(spark, tables).collect()]
+        hours = [(r.node, r.hour, r.nb) for r in report_jobs.hourly_profile(spark, tables).collect()]
+        return sorted(over), sorted(series), sorted(hours)
+
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    base = snapshot()
+    try:
+        spark.conf.set(key, "America/Los_Angeles")
+        assert snapshot() == base
+    finally:
+        spark.conf.set(key, before)
