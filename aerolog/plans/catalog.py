@@ -64,6 +64,7 @@ JOBS = {
     "active_nodes_approx": history_jobs.active_nodes_approx,
     "measure_anomalies": history_jobs.measure_anomalies,
     "iaq_forecast": history_jobs.iaq_forecast,
+    "node_health_daily": history_jobs.node_health_daily,
     "drop_after_fault": sample_jobs.drop_after_fault,
     "calibrated_samples": sample_jobs.calibrated_samples,
     "quantized_samples": sample_jobs.quantized_samples,

@@ -251,3 +251,33 @@ def iaq_forecast(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -> Data
     """Each node's hourly air-quality forecast for the day after its last day with data."""
     from aerolog.operators import models
     return models.iaq_forecast(scan_readings(spark, tables), tz)
+
+
+def node_health_daily(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ,
+                      min_gap_s: int = 900) -> DataFrame:
+    """Per node and civil day with readings: one fleet-dashboard row of data-quality signals.
+
+    Rows, distinct stored seconds and their coverage of the day's minutes;
+    silences over ``min_gap_s`` that end that day and the longest of them;
+    node-seconds holding more than one row; and the sensor error and warning
+    events the node's samples reported that day.  Every part is a per
+    (day, node) aggregate, joined on that key.
+    """
+    from aerolog.plans import sample_jobs
+    from aerolog.functions.timezones import local_date as to_local_date
+    rows = _readings(spark, tables, tz)
+    per_second = rows.groupBy("local_date", "node", "created_at").agg(F.count(F.lit(1)).alias("_c"))
+    base = per_second.groupBy("local_date", "node").agg(
+        F.sum("_c").alias("nb"), F.count(F.lit(1)).alias("seconds"),
+        F.count(F.when(F.col("_c") > 1, F.lit(1))).alias("conflicts"))
+    gaps = (history.reading_gaps(scan_readings(spark, tables), min_gap_s)
+            .groupBy(to_local_date("gap_end", tz).alias("local_date"), "node")
+            .agg(F.count(F.lit(1)).alias("gaps"), F.max("gap_seconds").alias("longest_gap_s")))
+    faults = sample_jobs.daily_fault_counts(spark, tables, tz)
+    joined = (base.join(gaps, ["local_date", "node"], "left")
+              .join(faults, ["local_date", "node"], "left"))
+    minutes = day_minutes("local_date", tz)
+    return joined.select(
+        "local_date", "node", "nb", "seconds", (F.col("seconds") / minutes).alias("coverage"),
+        F.coalesce("gaps", F.lit(0)).alias("gaps"), "longest_gap_s", "conflicts",
+        F.coalesce("errors", F.lit(0)).alias("errors"), F.coalesce("warnings", F.lit(0)).alias("warnings"))
