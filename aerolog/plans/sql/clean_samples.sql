@@ -29,7 +29,7 @@ WITH RECURSIVE s AS (SELECT DISTINCT ON (sample_id) * FROM samples ORDER BY samp
 ), kept_rows AS (
     SELECT c.request_id, c.node, c.t FROM k JOIN c ON c.node = k.node AND c.t = k.t
 )
-SELECT kept_rows.request_id AS id, make_timestamp(kept_rows.t * 1000000) AS created_at, kept_rows.node,
+SELECT kept_rows.request_id AS id, to_timestamp(kept_rows.t) AS created_at, kept_rows.node,
        v.v_hpa AS hpa, v.v_hum AS hum, v.v_temp AS temp, v.v_iaq AS iaq, v.v_eco2 AS eco2, v.v_voc AS voc,
        CAST(timezone('Europe/Paris', to_timestamp(kept_rows.t)) AS DATE) AS local_date
 FROM kept_rows JOIN v ON kept_rows.request_id = v.request_id

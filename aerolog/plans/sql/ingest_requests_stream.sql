@@ -71,7 +71,7 @@ WITH RECURSIVE req AS (
 ), kept AS (
     SELECT c.request_id, c.node, c.t FROM k JOIN c ON c.node = k.node AND c.t = k.t
 )
-SELECT kept.request_id AS id, make_timestamp(kept.t * 1000000) AS created_at, kept.node,
+SELECT kept.request_id AS id, to_timestamp(kept.t) AS created_at, kept.node,
        v.v_hpa AS hpa, v.v_hum AS hum, v.v_temp AS temp, v.v_iaq AS iaq, v.v_eco2 AS eco2, v.v_voc AS voc,
        CAST(timezone('Europe/Paris', to_timestamp(kept.t)) AS DATE) AS local_date
 FROM kept JOIN v ON kept.request_id = v.request_id

@@ -29,3 +29,12 @@ def test_matches_reference_sql(spark, data_dir, connections, name, folder):
     got = oracle.rows_of_spark(JOBS[name](spark, tables))
     want = oracle.rows_of_sql(connections[folder], refsql.load(name))
     assert oracle.diff(got, want) == ""
+
+
+def test_reference_sql_does_not_depend_on_the_session_zone(data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    utc, other = oracle.duck(tables), oracle.duck(tables)
+    other.execute("SET TimeZone='America/New_York'")
+    for name in refsql.available():
+        sql = refsql.load(name)
+        assert oracle.diff(oracle.rows_of_sql(utc, sql), oracle.rows_of_sql(other, sql)) == "", name
