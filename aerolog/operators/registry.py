@@ -45,9 +45,11 @@ def remap_closure(remap: DataFrame, max_rounds: int | None = None) -> DataFrame:
 
     Returns ``old_node, final_node, hops``.  Chains are resolved by pointer
     doubling: each round joins the table of jumps with itself, so a chain of
-    length L needs about log2(L) rounds of distributed joins.  An id whose
+    length L needs about log2(L) rounds of distributed joins.  Each round is
+    checkpointed: a self-join doubles the logical plan, so without cutting
+    lineage the plan would grow exponentially with the rounds.  An id whose
     chain revisits an id (a cycle) gets a null ``final_node`` and ``hops``
-    equal to the length of that cycle.
+    equal to the length of that cycle, found by doubling as well.
     """
     ensure_checkpoint_dir(remap.sparkSession)
     edges = remap.select(F.col("old_node").alias("x"), F.col("new_node").alias("p")).dropDuplicates(["x"])
@@ -61,6 +63,8 @@ def remap_closure(remap: DataFrame, max_rounds: int | None = None) -> DataFrame:
             .select("x", "p", F.lit(1).cast("long").alias("d"), F.col("y").isNull().alias("fin")))
     rounds = max_rounds or (n.bit_length() + 1)
     for _ in range(rounds):
+        if jump.where(~F.col("fin")).isEmpty():
+            break
         other = jump.select(F.col("x").alias("ox"), F.col("p").alias("op"), F.col("d").alias("od"),
                             F.col("fin").alias("ofin"))
         step = jump.join(other, (~jump.fin) & (jump.p == other.ox), "left")
@@ -69,28 +73,26 @@ def remap_closure(remap: DataFrame, max_rounds: int | None = None) -> DataFrame:
             F.when(F.col("ox").isNotNull(), F.col("op")).otherwise(F.col("p")).alias("p"),
             F.when(F.col("ox").isNotNull(), F.col("d") + F.col("od")).otherwise(F.col("d")).alias("d"),
             F.when(F.col("ox").isNotNull(), F.col("ofin")).otherwise(F.col("fin")).alias("fin"),
-        )
-        jump = jump.checkpoint(eager=True)
-        if jump.where(~F.col("fin")).isEmpty():
-            break
+        ).checkpoint(eager=True)
     finished = jump.where("fin").select(F.col("x").alias("old_node"), F.col("p").alias("final_node"),
                                         F.col("d").cast("int").alias("hops"))
     cyclic = jump.where(~F.col("fin")).select("x", F.col("p").alias("c"))
-    # After enough rounds every unfinished pointer sits on its cycle; measure each cycle by
-    # walking it once from every cycle member in step with a min-label, all ids in parallel.
-    on_cycle = cyclic.select(F.col("c").alias("y")).distinct()
-    walk = (on_cycle.join(edges, on_cycle.y == edges.x)
-            .select("y", F.col("p").alias("cur"), F.lit(1).cast("long").alias("len")))
-    lengths = None
-    for _ in range(n + 1):
-        done = walk.where(F.col("cur") == F.col("y")).select("y", "len")
-        lengths = done if lengths is None else lengths.unionByName(done)
-        walk = (walk.where(F.col("cur") != F.col("y"))
-                .join(edges, F.col("cur") == edges.x)
-                .select("y", F.col("p").alias("cur"), (F.col("len") + 1).alias("len"))).checkpoint(eager=True)
-        if walk.isEmpty():
-            break
-    cyc = (cyclic.join(lengths, cyclic.c == lengths.y)
+    if cyclic.isEmpty():
+        return finished
+    # After the doubling rounds every unfinished pointer sits on its cycle, and as x runs
+    # over a cycle so does its pointer: the pointers are exactly the cycle members.  Label
+    # each member with the smallest id on its cycle by doubling again (q = f^(2^r)(y),
+    # m = min of y .. f^(2^r - 1)(y)); a cycle's length is the number of members sharing a label.
+    members = cyclic.select(F.col("c").alias("y")).distinct()
+    ring = (members.join(edges, members.y == edges.x)
+            .select("y", F.col("p").alias("q"), F.col("y").alias("m")))
+    for _ in range(n.bit_length() + 1):
+        nxt = ring.select(F.col("y").alias("ny"), F.col("q").alias("nq"), F.col("m").alias("nm"))
+        ring = (ring.join(nxt, ring.q == nxt.ny)
+                .select("y", F.col("nq").alias("q"), F.least("m", "nm").alias("m"))).checkpoint(eager=True)
+    sizes = ring.groupBy("m").agg(F.count(F.lit(1)).alias("len"))
+    labelled = ring.join(sizes, "m").select("y", "len")
+    cyc = (cyclic.join(labelled, cyclic.c == labelled.y)
            .select(F.col("x").alias("old_node"), F.lit(None).cast("long").alias("final_node"),
                    F.col("len").cast("int").alias("hops")))
     return finished.unionByName(cyc)
