@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolog import session
+from aerolog.session import evaluate_once
 from aerolog.functions.timezones import DEFAULT_TZ, epoch_second, local_date
 from aerolog.operators import throttle as thr
 from aerolog.operators import validate
@@ -27,29 +28,35 @@ def classified(spark: SparkSession, tables: str, allow_negative_temp: bool = Fal
     return validate.classified_requests(read_requests(spark, tables), allow_negative_temp=allow_negative_temp)
 
 
+# Copies of a request decode alike, so the request-check jobs decode first and
+# de-duplicate their narrow outputs: the shuffle carries results, not bodies.
+
 def decoded_envelopes(spark: SparkSession, tables: str) -> DataFrame:
     """Per request: the ``data`` form field and its base64-decoded ``msg`` text."""
-    req = validate.distinct_requests(read_requests(spark, tables), "body")
-    return validate.decode_envelopes(req).select("request_id", "data", "message")
+    req = read_requests(spark, tables).select("request_id", "body")
+    return validate.decode_envelopes(req).select("request_id", "data", "message").dropDuplicates(["request_id"])
 
 
 def identify_nodes(spark: SparkSession, tables: str) -> DataFrame:
     """Per request: whether the agent names a node, and which."""
-    req = validate.distinct_requests(read_requests(spark, tables), "user_agent")
-    return validate.identify_nodes(req).select("request_id", "agent_ok", "node")
+    req = read_requests(spark, tables).select("request_id", "user_agent")
+    return validate.identify_nodes(req).select("request_id", "agent_ok", "node").dropDuplicates(["request_id"])
 
 
 def parsed_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Per request with a decoded message: the six measures read by the grammar, all or nothing."""
-    req = validate.distinct_requests(read_requests(spark, tables), "body")
-    dec = validate.decode_envelopes(req).where(F.col("message").isNotNull())
-    return validate.parse_readings(dec).select("request_id", "matched", "hpa", "hum", "temp", "iaq", "eco2", "voc")
+    req = read_requests(spark, tables).select("request_id", "body")
+    dec = evaluate_once(validate.decode_envelopes(req)).where(F.col("message").isNotNull())
+    return (validate.parse_readings(dec)
+            .select("request_id", "matched", "hpa", "hum", "temp", "iaq", "eco2", "voc")
+            .dropDuplicates(["request_id"]))
 
 
 def request_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     """Per request: validation outcome, HTTP status and node."""
-    req = validate.distinct_requests(read_requests(spark, tables), "received_at", "user_agent", "body")
-    return validate.classified_requests(req).select("request_id", "received_at", "outcome", "status", "node")
+    req = read_requests(spark, tables).select("request_id", "received_at", "user_agent", "body")
+    return (validate.classified_requests(req).select("request_id", "received_at", "outcome", "status", "node")
+            .dropDuplicates(["request_id"]))
 
 
 def reject_log(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
