@@ -174,15 +174,13 @@ def node_series(readings: DataFrame, nodes: DataFrame, tz: str = DEFAULT_TZ,
                 pressure_offset: int = PRESSURE_OFFSET) -> DataFrame:
     """Every node's chart series: one value per node and second, highest id winning.
 
-    One shuffle by (local_date, node): a window keeps the last row of each
-    second and numbers the survivors by time, so a window partition is one
-    node's day.
+    Rows first reduce to the highest id of each node-second (map-side
+    combined, so a second holding many rows costs one), then a window numbers
+    the survivors by time within each node's day: a window partition holds at
+    most one row per second of one day.
     """
-    rows = with_local_date(readings, tz)
-    w = Window.partitionBy("local_date", "node").orderBy("created_at", "id")
-    last_of_second = F.coalesce(F.lead("created_at").over(w) != F.col("created_at"), F.lit(True))
-    series = order_series(rows.withColumn("_last", last_of_second).where("_last").drop("_last"))
-    series = series.withColumn("label", local_time_label("created_at", tz))
+    rows = with_local_date(latest_per_second(readings), tz)
+    series = order_series(rows).withColumn("label", local_time_label("created_at", tz))
     series = label_nodes(scale_series(series, pressure_offset), nodes)
     return series.select("node", "created_at", "id", "local_date", "label", "node_lbl", "floor", "known",
                          "position", *MEASURES)
