@@ -137,3 +137,18 @@ def test_incremental_ingest_equals_one_batch(spark, data_dir, scratch):
     second = ingest_jobs.ingest(spark, requests.where(F.col("received_at") >= cut), f"{scratch}/b", state=state)
     whole = ingest_jobs.ingest(spark, requests, f"{scratch}/c")
     assert sorted(first.collect() + second.collect()) == sorted(whole.collect())
+
+
+def test_incremental_ingest_writes_updated_state(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from aerolog.plans import ingest_jobs
+    from aerolog.sources import read_node_state
+    tables = f"{data_dir}/sf0.01"
+    stored = ingest_jobs.ingest_requests_incremental(spark, tables, out=f"{scratch}/inc")
+    kept_last = {r.node: r.t for r in stored.groupBy("node").agg(F.max("created_at").alias("t")).collect()}
+    old = {r.node: r.last_accepted_at for r in read_node_state(spark, tables).collect()}
+    new = {r.node: r.last_accepted_at for r in spark.read.parquet(f"{scratch}/inc/node_state").collect()}
+    assert new.keys() == old.keys() | kept_last.keys()
+    assert all(new[n] == kept_last.get(n, old.get(n)) for n in new)
+    assert all(kept_last[n] >= old[n] for n in kept_last if n in old)
