@@ -151,11 +151,17 @@ def overview_chart(overview: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 
 def latest_per_second(readings: DataFrame) -> DataFrame:
-    """One row per (node, created_at): the one with the highest id, columns unchanged."""
+    """One row per (node, created_at): the one with the highest id, columns unchanged.
+
+    Each column is taken by ``max_by(column, id)`` -- nulls of the winning
+    row included -- so the aggregate keeps fixed-width buffers and runs as a
+    hash aggregate with map-side combining.
+    """
     cols = readings.columns
-    best = F.max(F.struct("id", *[c for c in cols if c not in ("id", "node", "created_at")]))
-    return (readings.groupBy("node", "created_at").agg(best.alias("_b"))
-            .select("node", "created_at", "_b.*").select(*cols))
+    rest = [c for c in cols if c not in ("id", "node", "created_at")]
+    agg = readings.groupBy("node", "created_at").agg(
+        F.max("id").alias("id"), *[F.max_by(c, "id").alias(c) for c in rest])
+    return agg.select(*cols)
 
 
 def scale_series(df: DataFrame, pressure_offset: int = PRESSURE_OFFSET) -> DataFrame:
