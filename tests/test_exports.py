@@ -43,3 +43,11 @@ def test_csv_dump_reads_like_parquet(spark, data_dir, scratch):
     parquet.write.option("header", "true").csv(f"{scratch}/dump/readings")
     dumped = scan_readings(spark, f"{scratch}/dump", fmt="csv")
     assert sorted(dumped.collect()) == sorted(parquet.collect())
+
+
+def test_command_line_writes_a_job_result(spark, data_dir, scratch):
+    from aerolog.__main__ import main
+    tables = os.path.join(data_dir, "sf0.001")
+    main(["hourly_profile", tables, "--out", f"{scratch}/cli"])
+    from aerolog.plans import report_jobs
+    assert sorted(spark.read.parquet(f"{scratch}/cli").collect()) == sorted(report_jobs.hourly_profile(spark, tables).collect())
