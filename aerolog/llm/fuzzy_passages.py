@@ -122,10 +122,11 @@ def align(here: list, there: list, chain: list[tuple[int, int]]) -> tuple[int, i
 
 def shared_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50, min_share: float = 0.75) -> DataFrame:
     """One row per passage: document, ``start`` and ``end`` in words, the same in the first document that has it, and ``same_words``."""
+    # The joined tables grow with the corpus, hence merge joins at every size and never a broadcast.
     found = seeds(documents, key, text)
     firsts = written(found.groupBy("seed").agg(F.min("doc").alias("source"), F.max("doc").alias("last"), F.min_by("at", F.struct("doc", "at")).alias("source_at"))
                      .where("source < last").drop("last"), "shared-seeds")
-    pairs = (found.join(firsts, "seed").where("doc != source").groupBy("doc", "source")
+    pairs = (found.join(firsts.hint("merge"), "seed").where("doc != source").groupBy("doc", "source")
              .agg(F.collect_set(F.struct("at", "source_at")).alias("matches")).where(F.size("matches") > 1))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +146,7 @@ def shared_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("text is not null")
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    cut = (side("doc", "x").union(side("source", "y")).join(texts, "doc")
+    cut = (side("doc", "x").union(side("source", "y")).join(texts.hint("merge"), "doc")
            .select("number", "side", "start", F.slice(words, F.col("start") + 1, F.col("length")).alias("words")))
     sides = written(cut.groupBy("number", "side").agg(F.max(F.struct("words", "start")).alias("cut")), "passages")
     here, there = (sides.where(F.col("side") == s).select("number", F.col("cut").alias(name)) for s, name in (("x", "here"), ("y", "there")))

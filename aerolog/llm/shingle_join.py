@@ -111,7 +111,8 @@ def link(sets: list[np.ndarray], labels: np.ndarray) -> list[int]:
 def link_tiles(tiles: DataFrame, texts: DataFrame) -> DataFrame:
     """Edges (``a``, ``b``) between connected documents of each ``tile``; rows have ``doc`` and ``label``.
 
-    Texts join only here, so everything before moves narrow rows.
+    Texts join only here, so everything before moves narrow rows.  What is joined grows with
+    the corpus, hence a merge join at every size and never a broadcast.
     """
     def close(rows: list[pd.DataFrame]) -> pd.DataFrame:
         group = pd.concat(rows) if len(rows) > 1 else rows[0]
@@ -134,7 +135,7 @@ def link_tiles(tiles: DataFrame, texts: DataFrame) -> DataFrame:
         if open_rows:
             yield close(open_rows)
 
-    return written(tiles.select("tile", "doc", "label").join(texts, "doc").repartition("tile").sortWithinPartitions("tile", "doc")
+    return written(tiles.select("tile", "doc", "label").join(texts.hint("merge"), "doc").repartition("tile").sortWithinPartitions("tile", "doc")
                    .mapInPandas(run, "a long, b long"), "links")
 
 
@@ -206,7 +207,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     firsts = signed.join(classes, ["set_a", "set_b"]).where("doc = first")
     keyed = firsts.select("doc", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("key", "low")
-    clusters = connected(keyed.join(written(shared, "shared-keys"), "key").select(F.col("doc").alias("a"), F.col("low").alias("b")))
+    clusters = connected(keyed.join(written(shared, "shared-keys").hint("merge"), "key").select(F.col("doc").alias("a"), F.col("low").alias("b")))
     clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("doc", "cluster")
     members = written(firsts.select("doc", "n_shingles", "bytes").distinct().join(clusters, "doc"), "clusters")
     groups = link_clusters(members, documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")))
@@ -218,4 +219,4 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 def keep_one(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest key stays."""
     groups = near_duplicates(documents, key, text).where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return documents.join(groups, key, "left_anti").dropDuplicates([key])
+    return documents.join(groups.hint("merge"), key, "left_anti").dropDuplicates([key, text])

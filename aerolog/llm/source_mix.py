@@ -86,8 +86,9 @@ def mix(documents: DataFrame, weights: list[float], share: float = 1.5, most: fl
     holds its first taken word.  Small blocks keep small sources near their targets, and the
     work does not depend on their number.
     """
-    sized = (without(documents, set(RESULTS) - {key.lower(), text.lower(), source.lower()})
-             .withColumn("size", word_count(F.col(text))).withColumn("_draw", F.xxhash64(F.lit(seed), F.col(key)))
+    documents = without(documents, set(RESULTS) - {key.lower(), text.lower(), source.lower()})
+    sized = (documents.withColumn("size", word_count(F.col(text)))
+             .withColumn("_draw", F.xxhash64(F.lit(seed), F.col(key)))
              .withColumn("_cell", F.pmod("_draw", F.lit(CELLS))).withColumn("_source", F.struct(F.col(source).alias("source"))))
     cells = written(sized.groupBy("_source", "_cell").agg(F.sum("size").alias("cell_size")), "mix-cells")
     goals = targets(cells.groupBy("_source.source").agg(F.sum("cell_size").alias("source_size")), weights, share, most)
@@ -102,7 +103,7 @@ def mix(documents: DataFrame, weights: list[float], share: float = 1.5, most: fl
     rest = F.greatest(F.lit(0), F.least(F.col("size"), F.col("_supply") - rounds * F.col("source_size") - F.col("_begin")))
     return (laid.withColumn("taken", (rounds * F.col("size") + rest).cast("long"))
             .withColumn("mix_shard", F.when(F.col("taken") > 0, F.size(F.filter("quotas", lambda q: q * block_tokens <= F.col("_begin")))))
-            .select(*[c for c in sized.columns if not c.startswith("_")], "source_size", "target", "taken", "mix_shard"))
+            .select(*documents.columns, "size", "source_size", "target", "taken", "mix_shard"))
 
 
 def copies(mixed: DataFrame) -> DataFrame:
