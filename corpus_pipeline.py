@@ -8,29 +8,43 @@ can be repeated alone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolog.llm import decontaminate, hilbert_shards, host_quality, shingle_join, source_mix
 from aerolog.llm.tables import table, written
 
 
+NEEDED = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The columns that stages read, and all others in one, where no result can take their names."""
+    return docs.select(*NEEDED, F.struct(F.lit(0).alias("_"), *[docs[c] for c in docs.columns if c not in NEEDED]).alias("_others"))
+
+
+def unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[F.col(c) if c in NEEDED else F.col("_others")[c].alias(c) for c in columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules, by themselves or by their source."""
-    return host_quality.judge(docs).where("kept").select(*docs.columns)
+    return unpacked(host_quality.judge(packed(docs)).where("kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return shingle_join.keep_one(docs).select(*docs.columns)
+    return shingle_join.keep_one(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    return decontaminate.find_benchmark(docs, table(spark, folder, "benchmark")).where("not contaminated").select(*docs.columns)
+    judged = decontaminate.find_benchmark(packed(docs), table(spark, folder, "benchmark"))
+    return unpacked(judged.where("not contaminated"), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and thin out documents so that the sources meet their target weights."""
-    return source_mix.copies(source_mix.mix(docs, [5, 2, 1])).select(*docs.columns)
+    return unpacked(source_mix.copies(source_mix.mix(packed(docs), [5, 2, 1])), docs.columns)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
