@@ -46,11 +46,18 @@ def form_decode(raw) -> Column:
 
 
 def json_string_member(text, member: str = "msg") -> Column:
-    """Member ``member`` of a JSON object when it is a string, else null."""
-    v = F.try_parse_json(col_of(text))
-    sub = F.try_variant_get(v, f"$.{member}", "variant")
-    return F.when(F.schema_of_variant(sub) == F.lit("STRING"),
-                  F.try_variant_get(v, f"$.{member}", "string"))
+    """Member ``member`` of a JSON object when it is a string, else null.
+
+    The parser stops after the first value, so the text is parsed as the first
+    element of an array that ends in the text's own hash: anything after the
+    object keeps the hash from being the second element.
+    """
+    c = col_of(text)
+    seal = F.md5(c.cast("binary"))
+    v = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), seal, F.lit('"]')))
+    sub = F.try_variant_get(v, f"$[0].{member}", "variant")
+    return F.when((F.try_variant_get(v, "$[1]", "string") == seal) & (F.schema_of_variant(sub) == F.lit("STRING")),
+                  F.try_variant_get(v, f"$[0].{member}", "string"))
 
 
 def is_json_false(text) -> Column:

@@ -32,7 +32,8 @@ def message_pattern(allow_negative_temp: bool = False) -> str:
     kinds = list(FIELD_KINDS)
     if allow_negative_temp:
         kinds[2] = r"-?\d+"
-    fields = ";".join(rf"{SPACE}*({k})[^;]+" for k in kinds)
+    # A field that has matched is never tried again at another length: the time stays linear.
+    fields = ";".join(rf"(?>{SPACE}*({k})[^;]+)" for k in kinds)
     # The lazy prefix tries the start of the text first, then each 'says:' from the left.
     return rf"(?s)^(?:|.*?says:){fields}\z"
 
@@ -80,7 +81,7 @@ def parse_canonical(message, canon) -> Column:
     parts = F.split(canon, ";")
     values = {}
     for i, name in enumerate(FIELD_NAMES):
-        part = parts[i]
+        part = F.get(parts, F.lit(i))
         if name in DOTTED_SCALES:
             values[name] = _dotted_value(part, DOTTED_SCALES[name])
         else:

@@ -33,18 +33,24 @@ def display_measures(pressure_offset: int | None = None) -> dict[str, Column]:
 
 
 def cents_of_mean(total, n) -> Column:
-    """100 x mean rounded half away from zero, as an exact long; null when n is 0."""
+    """100 x mean rounded half away from zero, as an exact decimal; null when n is 0."""
     s = col_of(total).cast("decimal(38,0)")
     k = col_of(n).cast("decimal(38,0)")
-    q = F.call_function("div", F.abs(s) * 200 + k, k * 2)
+    a, b = (F.abs(s) * 200 + k).cast("decimal(38,0)"), (k * 2).cast("decimal(38,0)")
+    q = ((a - a % b) / b).cast("decimal(38,0)")
     return F.when(k > 0, F.when(s < 0, -q).otherwise(q))
 
 
 def from_cents(cents) -> Column:
-    """A cents long as a double (the nearest double to the 2-place value)."""
+    """Cents as a double (the nearest double to the 2-place value)."""
     return col_of(cents).cast("double") / F.lit(100.0)
 
 
+def exact_sum(measure) -> Column:
+    """Sum that cannot overflow: stored measures may be as large as a BIGINT."""
+    return F.sum(col_of(measure).cast("decimal(28,0)"))
+
+
 def sum_count_aggs(prefix: str = "") -> list[Column]:
     """Partial aggregates (sum and non-null count) of the display measures.
 
@@ -54,7 +60,7 @@ def sum_count_aggs(prefix: str = "") -> list[Column]:
     disp = display_measures()
     aggs = []
     for m in MEASURES:
-        aggs.append(F.sum(disp[m]).alias(f"{prefix}_s_{m}"))
+        aggs.append(exact_sum(disp[m]).alias(f"{prefix}_s_{m}"))
         aggs.append(F.count(disp[m]).alias(f"{prefix}_n_{m}"))
     return aggs
 

@@ -94,13 +94,13 @@ def parse_day(text: str) -> dt.date:
         raise ValueError(f"invalid day {text!r}: {exc}") from None
 
 
-def day_bounds(day, end_day=None, tz: str = DEFAULT_TZ) -> tuple[dt.datetime, dt.datetime]:
-    """Half-open UTC range [local midnight starting ``day``, local midnight after ``end_day``).
+def day_bounds(day=None, end_day=None, tz: str = DEFAULT_TZ) -> tuple[dt.datetime, dt.datetime]:
+    """Half-open UTC range [local midnight starting ``day`` (default: today), local midnight after ``end_day``).
 
     Computed once on the driver from the zone rules and used as literals, so
     the filter reaches the Parquet scan.
     """
-    first = parse_day(day) if isinstance(day, str) else day
+    first = parse_day(day) if isinstance(day, str) else day or dt.datetime.now(ZoneInfo(tz)).date()
     last = first if end_day is None else (parse_day(end_day) if isinstance(end_day, str) else end_day)
     if last < first:
         raise ValueError(f"end day {last} is before day {first}")

@@ -64,28 +64,26 @@ def measure_anomalies(readings: DataFrame, tz: str = DEFAULT_TZ, threshold: floa
     return scored.withColumn("score", score).withColumn("anomalous", F.coalesce(F.col("score") > threshold, F.lit(False)))
 
 
-def iaq_forecast(readings: DataFrame, tz: str = DEFAULT_TZ, history_days: int = 14,
-                 decay: float = 0.8) -> DataFrame:
+def iaq_forecast(readings: DataFrame, tz: str = DEFAULT_TZ, decay: float = 0.8) -> DataFrame:
     """Forecast each node's hourly air-quality index for the day after its last day with data.
 
     Seasonal-naive with exponential weighting: for each local hour, the
-    weighted mean of the node's hourly means over its last ``history_days``
-    days with data, weights ``decay ** age_in_days``.  Hours never seen in
-    that window fall back to the node's mean over the window.  Values are in
-    the index's own units (``iaq``).
+    weighted mean of the node's hourly means over its whole history, weights
+    ``decay ** age_in_days``.  Hours never seen fall back to the node's mean
+    over all hours.  Values are in the index's own units (``iaq``).
     """
     rows = readings.where(F.col("iaq").isNotNull()).select(
         "node", local_date("created_at", tz).alias("local_date"), local_hour("created_at", tz).alias("hour"),
         F.col("iaq").cast("double").alias("iaq"))
     hourly = rows.groupBy("node", "local_date", "hour").agg(F.avg("iaq").alias("iaq"))
     last_day = hourly.groupBy("node").agg(F.max("local_date").alias("last_day"))
-    recent = (hourly.join(last_day, "node")
+    weighed = (hourly.join(last_day, "node")
               .withColumn("age", F.datediff("last_day", "local_date"))
-              .where(F.col("age") < history_days)
-              .withColumn("w", F.pow(F.lit(decay), F.col("age"))))
-    by_hour = recent.groupBy("node", "hour").agg(
+              # Years-old days keep a weight above zero, so an hour seen only then still has a mean.
+              .withColumn("w", F.greatest(F.pow(F.lit(decay), F.col("age")), F.lit(1e-200))))
+    by_hour = weighed.groupBy("node", "hour").agg(
         (F.sum(F.col("w") * F.col("iaq")) / F.sum("w")).alias("iaq_hour"), F.count(F.lit(1)).alias("days_used"))
-    level = recent.groupBy("node", "last_day").agg(
+    level = weighed.groupBy("node", "last_day").agg(
         (F.sum(F.col("w") * F.col("iaq")) / F.sum("w")).alias("iaq_level"))
     hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
     grid = level.select("node", "last_day", "iaq_level", hours)

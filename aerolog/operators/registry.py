@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolog.session import checked_broadcast, ensure_checkpoint_dir
+from aerolog.session import ensure_checkpoint_dir
 
 DEFAULT_FLOOR = 3
 
@@ -15,10 +15,9 @@ def label_nodes(df: DataFrame, nodes: DataFrame, default_floor: int = DEFAULT_FL
 
     A registered node keeps its label and floor exactly as written; an unknown
     node is labelled with its decimal id on ``default_floor``.  The registry
-    is a dimension table and is broadcast behind a size check.
+    is a dimension table: Spark broadcasts it while it is small enough.
     """
-    reg = checked_broadcast(nodes.select("node", F.col("node_lbl").alias("_lbl"),
-                                         F.col("floor").alias("_floor"), F.lit(True).alias("_known")))
+    reg = nodes.select("node", F.col("node_lbl").alias("_lbl"), F.col("floor").alias("_floor"), F.lit(True).alias("_known"))
     return (df.join(reg, "node", "left")
             .withColumn("node_lbl", F.coalesce(F.col("_lbl"), F.col("node").cast("string")))
             .withColumn("floor", F.coalesce(F.col("_floor"), F.lit(default_floor)).cast("int"))
@@ -33,14 +32,14 @@ def filter_nodes(readings: DataFrame, node_ids) -> DataFrame:
 
 def remap_nodes(readings: DataFrame, remap: DataFrame) -> DataFrame:
     """Move replaced devices' rows to their replacement id, one hop; keeps ``original_node``."""
-    moves = checked_broadcast(remap.select(F.col("old_node").alias("node"), "new_node"))
+    moves = remap.select(F.col("old_node").alias("node"), "new_node")
     return (readings.withColumnRenamed("node", "original_node")
             .join(moves.withColumnRenamed("node", "original_node"), "original_node", "left")
             .withColumn("node", F.coalesce(F.col("new_node"), F.col("original_node")))
             .drop("new_node"))
 
 
-def remap_closure(remap: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def remap_closure(remap: DataFrame) -> DataFrame:
     """Follow replacement chains to each retired id's final id.
 
     Returns ``old_node, final_node, hops``.  Chains are resolved by pointer
@@ -61,8 +60,7 @@ def remap_closure(remap: DataFrame, max_rounds: int | None = None) -> DataFrame:
     # jump[x] = (p, d): p is d steps ahead of x; ``fin`` when p is not a retired id.
     jump = (edges.join(olds, edges.p == olds.y, "left")
             .select("x", "p", F.lit(1).cast("long").alias("d"), F.col("y").isNull().alias("fin")))
-    rounds = max_rounds or (n.bit_length() + 1)
-    for _ in range(rounds):
+    for _ in range(n.bit_length() + 1):
         if jump.where(~F.col("fin")).isEmpty():
             break
         other = jump.select(F.col("x").alias("ox"), F.col("p").alias("op"), F.col("d").alias("od"),
@@ -103,8 +101,8 @@ def unregistered_nodes(readings: DataFrame, nodes: DataFrame, remap: DataFrame)
     per_node = readings.groupBy("node").agg(
         F.count(F.lit(1)).alias("nb"), F.min("created_at").alias("first_at"),
         F.max("created_at").alias("last_at"))
-    unknown = per_node.join(checked_broadcast(nodes.select("node")), "node", "left_anti")
-    moves = checked_broadcast(remap.select(F.col("old_node").alias("node"), F.col("new_node").alias("replaced_by")))
+    unknown = per_node.join(nodes.select("node"), "node", "left_anti")
+    moves = remap.select(F.col("old_node").alias("node"), F.col("new_node").alias("replaced_by"))
     return (unknown.join(moves, "node", "left")
             .select("node", "nb", "first_at", "last_at",
                     F.col("replaced_by").isNotNull().alias("retired"), "replaced_by"))

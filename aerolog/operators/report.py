@@ -25,8 +25,8 @@ def with_local_date(readings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return readings.withColumn("local_date", local_date("created_at", tz))
 
 
-def filter_local_days(readings: DataFrame, day, end_day=None, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Readings of civil days ``day`` to ``end_day`` (inclusive) in ``tz``, with ``local_date``.
+def filter_local_days(readings: DataFrame, day=None, end_day=None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Readings of civil days ``day`` (default: today) to ``end_day`` (inclusive) in ``tz``, with ``local_date``.
 
     The range is a half-open UTC interval computed from the zone rules, so it
     reaches the Parquet scan as pushed filters.  An invalid day raises before
@@ -102,37 +102,6 @@ def chart_int(c) -> F.Column:
     return F.col(c).cast("long")
 
 
-def truncate_metrics(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Cut the given columns to whole numbers toward zero, as charts show them."""
-    return df.withColumns({c: chart_int(c) for c in columns})
-
-
-def day_extent(overview: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Per day: first and last reading over all nodes, and the overview title in local time."""
-    per_day = overview.groupBy("local_date").agg(F.min("earliest").alias("first_at"),
-                                                 F.max("latest").alias("last_at"))
-    title = F.format_string("Overview on %s between %s and %s",
-                            local_date("first_at", tz).cast("string"),
-                            local_time_label("first_at", tz), local_time_label("last_at", tz))
-    return per_day.withColumn("title", title)
-
-
-def node_extent(series: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Per node-day of a series: first and last time, and the room title in local time."""
-    per = series.groupBy("local_date", "node").agg(
-        F.first("node_lbl").alias("node_lbl"), F.min("created_at").alias("first_at"),
-        F.max("created_at").alias("last_at"))
-    title = F.format_string('Room "%s" on %s between %s and %s', F.col("node_lbl"),
-                            F.col("local_date").cast("string"),
-                            local_time_label("first_at", tz), local_time_label("last_at", tz))
-    return per.withColumn("title", title)
-
-
-def active_node_readings(readings: DataFrame, overview: DataFrame) -> DataFrame:
-    """Readings (with ``local_date``) of the nodes each day's overview lists."""
-    return readings.join(overview.select("local_date", "node"), ["local_date", "node"], "left_semi")
-
-
 def overview_chart(overview: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per day: title, one label per node and six aligned integer arrays in report order."""
     label = F.concat(F.col("node_lbl"), F.lit("@F"), F.col("floor").cast("string"),

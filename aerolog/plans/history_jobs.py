@@ -18,9 +18,9 @@ def _readings(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -> DataFra
     return report.with_local_date(scan_readings(spark, tables), tz)
 
 
-def local_day_readings(spark: SparkSession, tables: str, day: str = "2024-10-26",
-                       end_day: str | None = "2024-10-28", tz: str = DEFAULT_TZ) -> DataFrame:
-    """Readings of civil days ``day`` to ``end_day`` (inclusive), with ``local_date``."""
+def local_day_readings(spark: SparkSession, tables: str, day: str | None = None,
+                       end_day: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Readings of civil days ``day`` (default: today) to ``end_day`` (inclusive), with ``local_date``."""
     return report.filter_local_days(scan_readings(spark, tables), day, end_day, tz).select(*STORED_COLUMNS)
 
 
@@ -30,9 +30,9 @@ def top_nodes(readings: DataFrame, k: int) -> list[int]:
     return [r.node for r in counts.orderBy(F.desc("nb"), F.asc("node")).limit(k).collect()]
 
 
-def node_day_readings(spark: SparkSession, tables: str, node_ids=None, day: str = "2024-01-01",
-                      end_day: str = "2024-12-31", tz: str = DEFAULT_TZ) -> DataFrame:
-    """Readings of the given nodes within civil days ``day`` to ``end_day``.
+def node_day_readings(spark: SparkSession, tables: str, node_ids=None, day: str | None = None,
+                      end_day: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Readings of the given nodes within civil days ``day`` (default: today) to ``end_day``.
 
     Without ``node_ids`` the three nodes with most rows are used.
     """
@@ -43,12 +43,13 @@ def node_day_readings(spark: SparkSession, tables: str, node_ids=None, day: str
     return report.filter_local_days(rows, day, end_day, tz).select(*STORED_COLUMNS)
 
 
-def active_node_readings(spark: SparkSession, tables: str, day: str = "2024-01-01",
-                         end_day: str = "2024-12-31", tz: str = DEFAULT_TZ) -> DataFrame:
-    """For each civil day in range, the readings of every node listed in that day's overview."""
-    rows = report.filter_local_days(scan_readings(spark, tables), day, end_day, tz)
-    listed = report.overview_stats(rows, ["local_date", "node"])
-    return report.active_node_readings(rows, listed).select(*STORED_COLUMNS)
+def active_node_readings(spark: SparkSession, tables: str, day: str | None = None,
+                         end_day: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """For each civil day from ``day`` (default: today), the readings of every node in that day's overview.
+
+    The overview lists exactly the nodes with a reading that day, so the day filter is all it takes.
+    """
+    return local_day_readings(spark, tables, day, end_day, tz)
 
 
 def latest_per_second(spark: SparkSession, tables: str) -> DataFrame:
@@ -214,8 +215,8 @@ def day_over_day_changes(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ)
     rows = _readings(spark, tables, tz)
     disp = means.display_measures()
     agg = rows.groupBy("local_date", "node").agg(
-        F.sum(disp["temp"]).alias("_st"), F.count(disp["temp"]).alias("_nt"),
-        F.sum(disp["iaq"]).alias("_si"), F.count(disp["iaq"]).alias("_ni"))
+        means.exact_sum(disp["temp"]).alias("_st"), F.count(disp["temp"]).alias("_nt"),
+        means.exact_sum(disp["iaq"]).alias("_si"), F.count(disp["iaq"]).alias("_ni"))
     cents = agg.select("local_date", "node", means.cents_of_mean("_st", "_nt").alias("_t"),
                        means.cents_of_mean("_si", "_ni").alias("_i"))
     w = Window.partitionBy("node").orderBy("local_date")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,13 +12,7 @@ from aerolog.session import evaluate_once
 from aerolog.functions.timezones import DEFAULT_TZ, epoch_second, local_date
 from aerolog.operators import throttle as thr
 from aerolog.operators import validate
-from aerolog.sources import read_node_state, sinks
-from aerolog.sources import read_requests as _read_requests
-
-def read_requests(spark: SparkSession, tables: str) -> DataFrame:
-    """The request log, spread over the cores for the per-row decoding."""
-    return session.spread_small_scan(_read_requests(spark, tables))
-
+from aerolog.sources import read_node_state, read_requests, sinks
 
 # Decimal measures cross the Python throttle step as scaled longs.
 _SCALED = {"iaq": 10, "voc": 100}
@@ -64,11 +60,11 @@ def reject_log(spark: SparkSession, tables: str, out: str | None = None) -> Data
     out = out or session.run_folder(spark, "rejects")
     rejects = classified(spark, tables).where(F.col("outcome") != "valid")
     sinks.write_rejects(rejects.dropDuplicates(["request_id"]), out)
-    return spark.read.parquet(out).select(*sinks.REJECT_COLUMNS)
+    return spark.read.schema(sinks.REJECT_SCHEMA).parquet(out)
 
 
 def rejects_of_ingest(spark: SparkSession, out: str) -> DataFrame:
-    """The reject log written by :func:`ingest` into ``out``."""
+    """The reject log of every batch that :func:`ingest` wrote into ``out``."""
     return sinks.read_rejects(spark, f"{out}/checked")
 
 
@@ -101,17 +97,17 @@ def ingest(spark: SparkSession, requests: DataFrame, out: str, tz: str = DEFAULT
            allow_negative_temp: bool = False) -> DataFrame:
     """Requests to stored readings under ``out``.
 
-    Writes ``<out>/checked`` -- every request's outcome, partitioned by
+    Writes a new folder below ``<out>/checked`` -- every request's outcome, partitioned by
     outcome; the non-valid partitions are the reject log -- then throttles
     the ``valid`` partition into ``<out>/readings`` (partitioned by local
     date).  Validation comes first, so a reject never uses up a node's minute.
     With ``state`` (node, last_accepted_at) each node starts from its saved
     time.  Returns the readings written, read back.
     """
-    checked = f"{out}/checked"
+    checked = f"{out}/checked/batch={uuid.uuid4().hex}"  # this batch alone feeds the throttle below
     sinks.write_checked_requests(
         validate.classified_requests(requests, allow_negative_temp=allow_negative_temp), checked)
-    valid = (spark.read.parquet(checked).where(F.col("outcome") == "valid")
+    valid = (sinks.read_checked_requests(spark, checked).where(F.col("outcome") == "valid")
              .withColumn("t", epoch_second("received_at")))
     if state is not None:
         valid = thr.drop_recently_seen(valid, state, gap_s)

@@ -38,8 +38,8 @@ def node_charts(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -> DataF
     return report.node_charts(node_series(spark, tables, tz))
 
 
-def daily_report(spark: SparkSession, tables: str, day: str = "2024-10-27", tz: str = DEFAULT_TZ) -> DataFrame:
-    """One civil day's report: overview chart plus one room chart per active node."""
+def daily_report(spark: SparkSession, tables: str, day: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """One civil day's report (default: today's): overview chart plus one room chart per active node."""
     return report.daily_report(scan_readings(spark, tables), read_nodes(spark, tables), day, tz)
 
 
@@ -56,9 +56,9 @@ def chart_json_export(spark: SparkSession, tables: str, out: str | None = None,
     return back.select("kind", "local_date", "node", F.to_json("chart").alias("json"))
 
 
-def period_overview(spark: SparkSession, tables: str, day: str = "2024-03-01", end_day: str = "2024-10-31",
+def period_overview(spark: SparkSession, tables: str, day: str | None = None, end_day: str | None = None,
                     tz: str = DEFAULT_TZ) -> DataFrame:
-    """Overview figures per node over an inclusive range of civil days."""
+    """Overview figures per node over civil days ``day`` (default: today) to ``end_day``, inclusive."""
     return report.period_overview(scan_readings(spark, tables), read_nodes(spark, tables), day, end_day, tz)
 
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: where jobs write, and size-checked broadcasts."""
+"""Session-level helpers: where jobs write, and single evaluation of costly columns."""
 
 from __future__ import annotations
 
@@ -39,18 +39,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    Used for dimension tables (registry, remap, saved state).  The check reads
-    at most ``max_rows + 1`` rows; beyond the bound the plain DataFrame is
-    returned and Spark picks a shuffle join (or AQE a runtime broadcast).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def evaluate_once(df: DataFrame) -> DataFrame:
     """Evaluate every column of ``df`` once per row before later filters use them.
 
@@ -62,17 +50,3 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     plain values.  It adds no shuffle and stays in whole-stage codegen.
     """
     return df.select(F.inline(F.array(F.struct(*df.columns))))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when its files give fewer partitions.
-
-    Request decoding is per-row CPU work done before any shuffle; a table
-    stored as one large row group would run it in a single task.  Large
-    inputs split into many more partitions than cores, so this check never
-    adds a shuffle there.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

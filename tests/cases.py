@@ -10,7 +10,7 @@ from aerolog import schemas
 
 UTC = dt.timezone.utc
 BASE_MESSAGE = "101325 hPa; 45% (humidity); 21 °C; 25.0 IAQ;  500 ppm (eCO2); 0.50 VOC"
-AGENT = "SensorNode/3385449031"
+AGENT = "SensorNode/4100000033"
 
 
 def b64(text: str) -> str:
@@ -42,17 +42,17 @@ def readings_df(spark, rows):
 
 # The registry of the hand-made cases: node, label, floor.
 NODES = [
-    (1364776260, "cellar", -1),
-    (3764979380, "heater", 0),
-    (3385449031, "kitchen", 0),
-    (695062617, "salon", 0),
-    (1547794758, "bedroom", 1),
-    (694510667, "guest room", 1),
-    (695063509, "dressing", 1),
-    (3764978189, "library", 1),
-    (3385105714, "attic", 2),
-    (3385445268, "office", 2),
-    (3385445319, "playroom", 2),
+    (4100000011, "archive", -1),
+    (4100000022, "bakery", 0),
+    (4100000033, "foyer", 0),
+    (410000044, "lobby", 0),
+    (4100000055, "aviary", 1),
+    (410000066, "map room", 1),
+    (410000077, "darkroom", 1),
+    (4100000088, "workshop", 1),
+    (4100000099, "dome", 2),
+    (4100000111, "lab", 2),
+    (4100000122, "studio", 2),
 ]
 
 

@@ -17,7 +17,7 @@ def plan_of(df) -> str:
 
 
 def test_day_filter_reaches_the_scan(spark, data_dir):
-    df = history_jobs.local_day_readings(spark, os.path.join(data_dir, "sf0.01"))
+    df = history_jobs.local_day_readings(spark, os.path.join(data_dir, "sf0.01"), "2024-10-26", "2024-10-28")
     plan = plan_of(df)
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
 

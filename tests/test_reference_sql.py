@@ -15,6 +15,14 @@ from aerolog.plans.catalog import JOBS
 from tests import oracle
 
 FOLDERS = ["sf0.01", "odd"]
+# The days that the reference SQL reports.
+DAYS = {
+    "daily_report": {"day": "2024-10-27"},
+    "period_overview": {"day": "2024-03-01", "end_day": "2024-10-31"},
+    "local_day_readings": {"day": "2024-10-26", "end_day": "2024-10-28"},
+    "node_day_readings": {"day": "2024-01-01", "end_day": "2024-12-31"},
+    "active_node_readings": {"day": "2024-01-01", "end_day": "2024-12-31"},
+}
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +34,7 @@ def connections(data_dir):
 @pytest.mark.parametrize("name", refsql.available())
 def test_matches_reference_sql(spark, data_dir, connections, name, folder):
     tables = os.path.join(data_dir, folder)
-    got = oracle.rows_of_spark(JOBS[name](spark, tables))
+    got = oracle.rows_of_spark(JOBS[name](spark, tables, **DAYS.get(name, {})))
     want = oracle.rows_of_sql(connections[folder], refsql.load(name))
     assert oracle.diff(got, want) == ""
 

@@ -36,7 +36,7 @@ def test_fault_cut_off_and_calibration(spark):
 def test_status_events(spark):
     events = smp.sensor_faults(samples_df(spark, boot_rows())).collect()
     got = sorted((e.sample_id, e.source, e.level, e.code) for e in events)
-    assert got == [(3, "library", "warning", 10), (3, "sensor", "warning", 2), (4, "library", "error", -2)]
+    assert got == [(3, "workshop", "warning", 10), (3, "sensor", "warning", 2), (4, "workshop", "error", -2)]
 
 
 def test_quantize(spark):
