@@ -60,7 +60,7 @@ def reject_log(spark: SparkSession, tables: str, out: str | None = None) -> Data
     out = out or session.run_folder(spark, "rejects")
     rejects = classified(spark, tables).where(F.col("outcome") != "valid")
     sinks.write_rejects(rejects.dropDuplicates(["request_id"]), out)
-    return spark.read.schema(sinks.REJECT_SCHEMA).parquet(out)
+    return spark.read.schema(sinks.REJECT_SCHEMA).parquet(out).select(*sinks.REJECT_COLUMNS)
 
 
 def rejects_of_ingest(spark: SparkSession, out: str) -> DataFrame:
