@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from aerolog.functions import means
 from aerolog.functions.timezones import DEFAULT_TZ, in_local_days, local_date, local_time_label
-from aerolog.operators.registry import label_nodes
+from aerolog.operators.registry import label_nodes, remap_closure
 from aerolog.schemas import CHART_MEASURES, MEASURES
+from aerolog.session import ensure_checkpoint_dir
 
 PRESSURE_OFFSET = 920
 OVERVIEW_COLUMNS = ["local_date", "node", "node_lbl", "floor", "known", "nb", "earliest", "latest",
@@ -69,14 +70,25 @@ def report_order() -> list:
             F.col("node_lbl"), F.col("node")]
 
 
-def order_overview(labelled: DataFrame, partition: list[str] | None = None) -> DataFrame:
-    """Add the 1-based ``position`` in report order.
+def order_overview(labelled: DataFrame) -> DataFrame:
+    """Add the 1-based ``position`` in each day's report order, over one row per node and day."""
+    return labelled.withColumn("position", F.row_number().over(Window.partitionBy("local_date").orderBy(*report_order())))
 
-    Runs over aggregated rows (one per node and day), so a window partition
-    holds one day's nodes.
+
+def order_nodes(labelled: DataFrame) -> DataFrame:
+    """Add the 1-based ``position`` in report order over all rows.
+
+    Rows are cut into ranges of the order and numbered within them; the counts
+    of the ranges before are added, so no task sees more than its range.  The
+    ranges are checkpointed, since a second sampling could cut them elsewhere.
     """
-    w = Window.partitionBy(*partition) if partition else Window.partitionBy()
-    return labelled.withColumn("position", F.row_number().over(w.orderBy(*report_order())))
+    ensure_checkpoint_dir(labelled.sparkSession)
+    ranges = labelled.repartitionByRange(*report_order()).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    number = F.row_number().over(Window.partitionBy("_range").orderBy(*report_order()))
+    return (ranges.withColumn("_number", number).join(offsets, "_range")
+            .withColumn("position", (F.col("_before") + F.col("_number")).cast("int")).drop("_range", "_number", "_before"))
 
 
 def daily_overview(readings: DataFrame, nodes: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -87,14 +99,27 @@ def daily_overview(readings: DataFrame, nodes: DataFrame, tz: str = DEFAULT_TZ)
 
 def overview_of_stats(stats: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label per-(local_date, node) figures and number them in report order."""
-    return order_overview(label_nodes(stats, nodes), ["local_date"]).select(*OVERVIEW_COLUMNS)
+    return order_overview(label_nodes(stats, nodes)).select(*OVERVIEW_COLUMNS)
+
+
+def remap_history_overview(readings: DataFrame, nodes: DataFrame, remap: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The daily overview with each replaced device's readings counted under its final replacement.
+
+    Readings are summed per day and original node first, so only those few
+    rows are moved.  Ids that run into a cycle of replacements stay.
+    """
+    keys = ["local_date", "node"]
+    moves = remap_closure(remap).where("final_node is not null").select(F.col("old_node").alias("node"), "final_node")
+    moved = (overview_partials(with_local_date(readings, tz), keys).join(moves, "node", "left")
+             .withColumn("node", F.coalesce("final_node", "node")))
+    return overview_of_stats(finish_overview(merge_partials(moved, keys), keys), nodes)
 
 
 def period_overview(readings: DataFrame, nodes: DataFrame, day, end_day, tz: str = DEFAULT_TZ) -> DataFrame:
     """Overview figures per node over civil days ``day`` to ``end_day`` inclusive."""
     rows = readings.where(in_local_days("created_at", day, end_day, tz))
     stats = overview_stats(rows, ["node"])
-    return order_overview(label_nodes(stats, nodes)).select(*[c for c in OVERVIEW_COLUMNS if c != "local_date"])
+    return order_nodes(label_nodes(stats, nodes)).select(*[c for c in OVERVIEW_COLUMNS if c != "local_date"])
 
 
 def chart_int(c) -> F.Column:
@@ -174,13 +199,14 @@ def node_charts(series: DataFrame) -> DataFrame:
                       *[F.col(f"_items.{m}").alias(m) for m in CHART_MEASURES])
 
 
-def daily_report(readings: DataFrame, nodes: DataFrame, day: str, tz: str = DEFAULT_TZ,
-                 require_data: bool = True) -> DataFrame:
-    """One civil day's report: the overview chart and one room chart per active node.
+def daily_report(readings: DataFrame, nodes: DataFrame, day: str | None, tz: str = DEFAULT_TZ,
+                 require_data: bool = True, end_day: str | None = None) -> DataFrame:
+    """The report of each civil day from ``day`` to ``end_day``: its overview chart and one room chart per active node.
 
-    Raises ``ValueError("No data")`` when the day has no readings.
+    Without ``end_day`` it covers ``day`` alone.  Days without readings have no
+    rows; raises ``ValueError("No data")`` when no day has any.
     """
-    rows = filter_local_days(readings, day, None, tz)
+    rows = filter_local_days(readings, day, end_day, tz)
     if require_data and rows.isEmpty():
         raise ValueError("No data")
     overview = daily_overview(rows.drop("local_date"), nodes, tz)

@@ -32,6 +32,10 @@ def is_error() -> F.Column:
     return (F.col("library_status") < 0) | (F.col("sensor_status") < 0)
 
 
+def has_status() -> F.Column:
+    return (F.col("library_status") != 0) | (F.col("sensor_status") != 0)
+
+
 def first_faults(samples: DataFrame) -> DataFrame:
     """Per boot (node, boot_id): the (sampled_at, sample_id) of its first error, if any.
 

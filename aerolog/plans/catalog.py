@@ -16,6 +16,8 @@ JOBS = {
     "node_series": report_jobs.node_series,
     "node_charts": report_jobs.node_charts,
     "daily_report": report_jobs.daily_report,
+    "daily_report_range": report_jobs.daily_report_range,
+    "remap_history_overview": report_jobs.remap_history_overview,
     "chart_json_export": report_jobs.chart_json_export,
     "period_overview": report_jobs.period_overview,
     "floor_daily_overview": report_jobs.floor_daily_overview,
@@ -54,6 +56,7 @@ JOBS = {
     "same_second_conflicts": history_jobs.same_second_conflicts,
     "reading_gaps": history_jobs.reading_gaps,
     "node_sessions": history_jobs.node_sessions,
+    "polluted_spells": history_jobs.polluted_spells,
     "resampled_series": history_jobs.resampled_series,
     "rolling_means": history_jobs.rolling_means,
     "node_lifetimes": history_jobs.node_lifetimes,

@@ -123,14 +123,19 @@ def daily_extremes(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -> Da
 
 
 def same_second_conflicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Node-seconds holding more than one reading: ids, winner (highest id), and whether values differ."""
+    """Node-seconds holding more than one reading: ids, winner (highest id), and whether values differ.
+
+    The few conflicting seconds are found by counting first; only their rows are gathered.
+    """
     rows = scan_readings(spark, tables)
+    seconds = rows.groupBy("node", "created_at").count().where("count > 1").select("node", "created_at")
+    rows = rows.join(seconds, ["node", "created_at"], "left_semi")
     measures = ["hpa", "hum", "temp", "iaq", "eco2", "voc"]
     aggs = [F.count(F.lit(1)).alias("rows"), F.sort_array(F.collect_list("id")).alias("ids"),
             F.max("id").alias("winner")]
     for m in measures:
         aggs += [F.count(m).alias(f"_n_{m}"), F.min(m).alias(f"_lo_{m}"), F.max(m).alias(f"_hi_{m}")]
-    g = rows.groupBy("node", "created_at").agg(*aggs).where(F.col("rows") >= 2)
+    g = rows.groupBy("node", "created_at").agg(*aggs)
     same = F.lit(True)
     for m in measures:
         same = same & ((F.col(f"_n_{m}") == 0) |
@@ -148,6 +153,13 @@ def node_sessions(spark: SparkSession, tables: str, silence_s: int = 600) -> Dat
     return history.node_sessions(scan_readings(spark, tables), silence_s)
 
 
+def polluted_spells(spark: SparkSession, tables: str, limit: float = 200, silence_s: int = 600) -> DataFrame:
+    """Every spell in which a room's air-quality index stayed at ``limit`` or more, with its peaks."""
+    spells = history.polluted_spells(latest_per_second(spark, tables), limit, silence_s)
+    return registry.label_nodes(spells, read_nodes(spark, tables)).select(
+        "node", "spell_start", "spell_end", "node_lbl", "floor", "nb", "peak_iaq", "peak_eco2")
+
+
 def resampled_series(spark: SparkSession, tables: str, bucket_s: int = 300) -> DataFrame:
     """Per node and fixed ``bucket_s`` bucket: rows and rounded display means."""
     rows = scan_readings(spark, tables).withColumn(
@@ -190,13 +202,14 @@ def silent_registered_nodes(spark: SparkSession, tables: str, tz: str = DEFAULT_
     node's own days.  ``last_seen`` is an as-of lookup done as a running max
     over the node's day rows (bounded by the history's length in days).
     """
-    rows = _readings(spark, tables, tz)
-    node_days = rows.groupBy("node", "local_date").agg(F.max("created_at").alias("_day_last"))
+    session.ensure_checkpoint_dir(spark)
+    node_days = (_readings(spark, tables, tz).groupBy("node", "local_date")
+                 .agg(F.max("created_at").alias("_day_last")).checkpoint())
     days = node_days.select("local_date").distinct()
     reg = read_nodes(spark, tables).select("node", "node_lbl")
     bounds = days.agg(F.min("local_date").alias("lo"), F.max("local_date").alias("hi")).first()
     if bounds is None or bounds.lo is None:
-        return rows.sparkSession.createDataFrame([], "local_date date, node long, node_lbl string, last_seen timestamp")
+        return spark.createDataFrame([], "local_date date, node long, node_lbl string, last_seen timestamp")
     span = F.explode(F.sequence(F.lit(bounds.lo), F.lit(bounds.hi))).alias("local_date")
     candidates = (reg.select("node", "node_lbl", span)
                   .join(days, "local_date", "left_semi")

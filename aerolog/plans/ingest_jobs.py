@@ -49,10 +49,16 @@ def parsed_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def request_outcomes(spark: SparkSession, tables: str) -> DataFrame:
-    """Per request: validation outcome, HTTP status and node."""
+    """Per request: validation outcome, HTTP status and node.
+
+    Outcomes travel as numbers until copies are removed: rows of fixed width are hashed, not sorted.
+    """
     req = read_requests(spark, tables).select("request_id", "received_at", "user_agent", "body")
-    return (validate.classified_requests(req).select("request_id", "received_at", "outcome", "status", "node")
-            .dropDuplicates(["request_id"]))
+    names = F.array(*[F.lit(name) for name in validate.OUTCOMES])
+    distinct = (validate.classified_requests(req)
+                .select("request_id", "received_at", F.array_position(names, F.col("outcome")).cast("int").alias("_code"), "status", "node")
+                .dropDuplicates(["request_id"]))
+    return distinct.select("request_id", "received_at", F.element_at(names, F.col("_code")).alias("outcome"), "status", "node")
 
 
 def reject_log(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -155,12 +161,15 @@ def reject_counts_daily(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ)
 
 
 def throttle_drop_rates(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Per civil day and node: valid requests, how many the throttle kept and dropped."""
-    valid = valid_requests(spark, tables)
-    per_day = (valid.select("request_id", "node", local_date("received_at", tz).alias("local_date"))
-               .dropDuplicates(["request_id"])
-               .groupBy("local_date", "node").agg(F.count(F.lit(1)).alias("valid")))
-    kept = (thr.throttle(valid.select("request_id", "node", "t"))
+    """Per civil day and node: valid requests, how many the throttle kept and dropped.
+
+    The log is decoded once: its valid requests are checkpointed as ids and seconds for both counts.
+    """
+    session.ensure_checkpoint_dir(spark)
+    valid = valid_requests(spark, tables).select("request_id", "node", "t").dropDuplicates(["request_id"]).checkpoint()
+    per_day = (valid.groupBy(local_date(F.timestamp_seconds("t"), tz).alias("local_date"), "node")
+               .agg(F.count(F.lit(1)).alias("valid")))
+    kept = (thr.throttle(valid)
             .groupBy(local_date(F.timestamp_seconds("t"), tz).alias("local_date"), "node")
             .agg(F.count(F.lit(1)).alias("kept")))
     return (per_day.join(kept, ["local_date", "node"], "left")
@@ -190,20 +199,15 @@ def agent_variants(spark: SparkSession, tables: str) -> DataFrame:
 def duplicate_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Request ids the log holds more than once, and whether all copies are identical.
 
-    Null-safe equality per column without pairing rows: all values are equal
-    when they are either all null, or none null with min equal to max.
+    Copies are compared by a 64-bit hash of their other columns and of which
+    of these are null, so the shuffle carries no bodies.
     """
     req = read_requests(spark, tables)
     cols = [c for c in req.columns if c != "request_id"]
-    aggs = [F.count(F.lit(1)).alias("copies")]
-    for c in cols:
-        aggs += [F.count(c).alias(f"_n_{c}"), F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
-    g = req.groupBy("request_id").agg(*aggs).where(F.col("copies") >= 2)
-    same = F.lit(True)
-    for c in cols:
-        same = same & ((F.col(f"_n_{c}") == 0) |
-                       ((F.col(f"_n_{c}") == F.col("copies")) & (F.col(f"_lo_{c}") == F.col(f"_hi_{c}"))))
-    return g.select("request_id", "copies", same.alias("identical"))
+    row = F.xxhash64(*cols, *[F.col(c).isNull() for c in cols])
+    counts = req.select("request_id", row.alias("_row")).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("_row").alias("_low"), F.max("_row").alias("_high"))
+    return counts.where(F.col("copies") >= 2).select("request_id", "copies", (F.col("_low") == F.col("_high")).alias("identical"))
 
 
 def _delay_micros() -> F.Column:

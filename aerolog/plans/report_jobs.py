@@ -10,7 +10,7 @@ from aerolog.functions import means
 from aerolog.functions.timezones import DEFAULT_TZ, local_hour, local_month
 from aerolog.operators import registry, report
 from aerolog.schemas import CHART_MEASURES, MEASURES
-from aerolog.sources import read_nodes, scan_readings
+from aerolog.sources import read_nodes, read_remap, scan_readings
 
 
 def daily_overview(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -43,6 +43,17 @@ def daily_report(spark: SparkSession, tables: str, day: str | None = None, tz: s
     return report.daily_report(scan_readings(spark, tables), read_nodes(spark, tables), day, tz)
 
 
+def daily_report_range(spark: SparkSession, tables: str, day: str | None = None, end_day: str | None = None,
+                       tz: str = DEFAULT_TZ) -> DataFrame:
+    """The report of every civil day from ``day`` (default: today) to ``end_day``, for a week or month view."""
+    return report.daily_report(scan_readings(spark, tables), read_nodes(spark, tables), day, tz, end_day=end_day)
+
+
+def remap_history_overview(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The daily overview with replaced devices counted under their final replacement."""
+    return report.remap_history_overview(scan_readings(spark, tables), read_nodes(spark, tables), read_remap(spark, tables), tz)
+
+
 def chart_json_export(spark: SparkSession, tables: str, out: str | None = None,
                       tz: str = DEFAULT_TZ) -> DataFrame:
     """Write every day's charts as JSON records partitioned by local date; return them read back."""

@@ -37,8 +37,11 @@ def quantized_samples(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sensor_faults(spark: SparkSession, tables: str) -> DataFrame:
-    """Every non-zero library or sensor status as an error or warning event."""
-    return smp.sensor_faults(_samples(spark, tables))
+    """Every non-zero library or sensor status as an error or warning event.
+
+    Only the few samples with a status go through the removal of copies.
+    """
+    return smp.sensor_faults(smp.distinct_samples(read_samples(spark, tables).where(smp.has_status())))
 
 
 def device_boots(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,7 +51,7 @@ def device_boots(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_fault_counts(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per civil day and node: error and warning events."""
-    ev = smp.sensor_faults(_samples(spark, tables)).withColumn("local_date", local_date("sampled_at", tz))
+    ev = sensor_faults(spark, tables).withColumn("local_date", local_date("sampled_at", tz))
     return ev.groupBy("local_date", "node").agg(
         F.count(F.when(F.col("level") == "error", F.lit(1))).alias("errors"),
         F.count(F.when(F.col("level") == "warning", F.lit(1))).alias("warnings"))

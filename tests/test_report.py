@@ -132,3 +132,38 @@ def test_session_time_zone_does_not_change_results(spark, data_dir):
         assert snapshot() == base
     finally:
         spark.conf.set(key, before)
+
+
+def test_range_report_equals_its_single_days(spark):
+    rows = readings_df(spark, [(1, "2024-05-01 10:00:00", 99, 100000, 50, 20, "30.0", 550, "0.57"),
+                               (2, "2024-05-03 10:00:00", 99, 100100, 51, 21, "31.0", 560, "0.58"),
+                               (3, "2024-05-03 11:00:00", 4100000033, 100100, 51, 21, "31.0", 560, "0.58")])
+    nodes = nodes_df(spark)
+    span = report.daily_report(rows, nodes, "2024-05-01", end_day="2024-05-03").collect()
+    single = [r for day in ("2024-05-01", "2024-05-03") for r in report.daily_report(rows, nodes, day).collect()]
+    assert sorted(span, key=repr) == sorted(single, key=repr) and len(span) == 5
+    with pytest.raises(ValueError, match="No data"):
+        report.daily_report(rows, nodes, "2024-06-01", end_day="2024-06-30")
+
+
+def test_history_follows_chains_to_the_final_device(spark):
+    rows = readings_df(spark, [(i, "2024-05-01 10:00:00", node, 100000, 50, temp, None, 550, "0.57")
+                               for i, (node, temp) in enumerate([(1, 20), (2, 21), (3, 23), (7, 5), (9, 1)])])
+    nodes = nodes_df(spark)
+    remap = spark.createDataFrame([(1, 2), (2, 3), (7, 8), (8, 7)], "old_node long, new_node long")
+    moved = {r.node: (r.nb, r.avg_temp, r.avg_iaq) for r in report.remap_history_overview(rows, nodes, remap).collect()}
+    assert moved == {3: (3, 21.33, None), 7: (1, 5.0, None), 9: (1, 1.0, None)}
+    unchanged = report.remap_history_overview(rows, nodes, remap.limit(0)).collect()
+    assert sorted(unchanged) == sorted(report.daily_overview(rows, nodes).collect())
+
+
+def test_positions_of_a_period_run_on_over_ranges(spark):
+    rows = spark.range(500).select(F.col("id").alias("node"), (F.col("id") % 3).cast("int").alias("floor"), (F.col("id") % 2 == 0).alias("known"),
+                                   F.concat(F.lit("room "), F.col("id") % 7).alias("node_lbl"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = report.order_nodes(rows).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = sorted(got, key=lambda r: (r.floor, r.known, r.node if not r.known else 0, r.node_lbl, r.node))
+    assert [r.position for r in want] == list(range(1, 501))
