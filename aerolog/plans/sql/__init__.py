@@ -2,11 +2,13 @@
 
 Each ``<name>.sql`` file computes the same rows as the job of that name over
 views named after the tables (``requests``, ``readings``, ``nodes``, ...).
-The test suite runs both and compares them.
+The test suite runs both and compares them.  A line ``-- include <file>`` stands
+for the steps in that file, which several jobs begin with.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -16,4 +18,6 @@ def available() -> list[str]:
 
 
 def load(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    folder = resources.files(__name__)
+    text = folder.joinpath(f"{name}.sql").read_text()
+    return re.sub(r"(?m)^-- include (\S+)$", lambda line: folder.joinpath(line[1]).read_text(), text)

@@ -91,3 +91,12 @@ def test_leading_zeros_and_negative_temperature_option(spark):
     assert strict.node == 7 and strict.outcome == "bad_reading"
     lenient = validate.classified_requests(requests_df(spark, rows), allow_negative_temp=True).first()
     assert lenient.outcome == "valid" and lenient.temp == -3
+
+
+def test_json_lines_hold_the_same_log(spark, data_dir, scratch):
+    from aerolog.sources import read_requests
+    log = read_requests(spark, f"{data_dir}/sf0.001")
+    log.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{scratch}/requests")
+    back = read_requests(spark, scratch, "json")
+    assert back.schema == log.schema
+    assert back.exceptAll(log).isEmpty() and log.exceptAll(back).isEmpty()
