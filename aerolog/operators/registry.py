@@ -96,6 +96,12 @@ def remap_closure(remap: DataFrame) -> DataFrame:
     return finished.unionByName(cyc)
 
 
+def current_nodes(df: DataFrame, remap: DataFrame) -> DataFrame:
+    """Move each row's ``node`` to the end of its replacement chain; ids that run into a cycle stay."""
+    moves = remap_closure(remap).where("final_node is not null").select(F.col("old_node").alias("node"), "final_node")
+    return df.join(moves, "node", "left").withColumn("node", F.coalesce("final_node", "node")).drop("final_node")
+
+
 def unregistered_nodes(readings: DataFrame, nodes: DataFrame, remap: DataFrame) -> DataFrame:
     """Nodes storing readings that the registry lacks, flagging retired (remapped) ids."""
     per_node = readings.groupBy("node").agg(

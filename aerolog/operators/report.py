@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aerolog.functions import means
 from aerolog.functions.timezones import DEFAULT_TZ, in_local_days, local_date, local_time_label
-from aerolog.operators.registry import label_nodes, remap_closure
+from aerolog.operators.registry import current_nodes, label_nodes
 from aerolog.schemas import CHART_MEASURES, MEASURES
 from aerolog.session import ensure_checkpoint_dir
 
@@ -109,9 +109,7 @@ def remap_history_overview(readings: DataFrame, nodes: DataFrame, remap: DataFra
     rows are moved.  Ids that run into a cycle of replacements stay.
     """
     keys = ["local_date", "node"]
-    moves = remap_closure(remap).where("final_node is not null").select(F.col("old_node").alias("node"), "final_node")
-    moved = (overview_partials(with_local_date(readings, tz), keys).join(moves, "node", "left")
-             .withColumn("node", F.coalesce("final_node", "node")))
+    moved = current_nodes(overview_partials(with_local_date(readings, tz), keys), remap)
     return overview_of_stats(finish_overview(merge_partials(moved, keys), keys), nodes)
 
 

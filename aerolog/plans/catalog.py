@@ -6,7 +6,7 @@ and returns a DataFrame.
 
 from __future__ import annotations
 
-from aerolog.plans import history_jobs, ingest_jobs, report_jobs, sample_jobs
+from aerolog.plans import history_jobs, ingest_jobs, repair_jobs, report_jobs, sample_jobs
 from aerolog.streaming import jobs as stream_jobs
 
 JOBS = {
@@ -76,6 +76,10 @@ JOBS = {
     "daily_fault_counts": sample_jobs.daily_fault_counts,
     "sample_daily_means": sample_jobs.sample_daily_means,
     "clean_samples": sample_jobs.clean_samples,
+    "backfill_late_requests": repair_jobs.backfill_late_requests,
+    "recovered_subzero_readings": repair_jobs.recovered_subzero_readings,
+    "repaired_readings_store": repair_jobs.repaired_readings_store,
+    "delivery_loss_daily": repair_jobs.delivery_loss_daily,
     "throttle_stream": stream_jobs.throttle_stream_job,
     "ingest_requests_stream": stream_jobs.ingest_requests_stream,
     "dedupe_request_stream": stream_jobs.dedupe_request_stream,

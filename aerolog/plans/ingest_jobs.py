@@ -80,7 +80,7 @@ def valid_requests(spark: SparkSession, tables: str, allow_negative_temp: bool =
     return rows.withColumn("t", epoch_second("received_at"))
 
 
-def _throttled_readings(valid: DataFrame, gap_s: int, tz: str) -> DataFrame:
+def throttled_readings(valid: DataFrame, gap_s: int, tz: str) -> DataFrame:
     """Throttle valid rows and stamp the kept ones as stored readings."""
     scaled = valid.select("request_id", "node", "t", "hpa", "hum", "temp", "eco2",
                           (F.col("iaq") * 10).cast("long").alias("_iaq"),
@@ -117,7 +117,7 @@ def ingest(spark: SparkSession, requests: DataFrame, out: str, tz: str = DEFAULT
              .withColumn("t", epoch_second("received_at")))
     if state is not None:
         valid = thr.drop_recently_seen(valid, state, gap_s)
-    readings = _throttled_readings(valid, gap_s, tz)
+    readings = throttled_readings(valid, gap_s, tz)
     sinks.append_readings(readings, f"{out}/readings")
     return sinks.read_stored_readings(spark, f"{out}/readings")
 
@@ -210,16 +210,16 @@ def duplicate_requests(spark: SparkSession, tables: str) -> DataFrame:
     return counts.where(F.col("copies") >= 2).select("request_id", "copies", (F.col("_low") == F.col("_high")).alias("identical"))
 
 
-def _delay_micros() -> F.Column:
+def landing_delay_micros() -> F.Column:
     return F.unix_micros("landed_at") - F.unix_micros("received_at")
 
 
 def late_landings(spark: SparkSession, tables: str, threshold_s: int = 3600) -> DataFrame:
     """Requests that reached the table more than ``threshold_s`` seconds after arrival."""
     req = read_requests(spark, tables).select("request_id", "received_at", "landed_at")
-    late = req.where(_delay_micros() > threshold_s * 1_000_000).dropDuplicates(["request_id"])
+    late = req.where(landing_delay_micros() > threshold_s * 1_000_000).dropDuplicates(["request_id"])
     return late.select("request_id", "received_at", "landed_at",
-                       F.call_function("div", _delay_micros(), F.lit(1_000_000)).alias("delay_seconds"))
+                       F.call_function("div", landing_delay_micros(), F.lit(1_000_000)).alias("delay_seconds"))
 
 
 def landing_delay_quantiles(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ,
@@ -227,7 +227,7 @@ def landing_delay_quantiles(spark: SparkSession, tables: str, tz: str = DEFAULT_
     """Per civil day of arrival: request count, approximate median and 99th percentile landing delay."""
     req = validate.distinct_requests(read_requests(spark, tables), "received_at", "landed_at")
     rows = req.select(local_date("received_at", tz).alias("local_date"),
-                      (_delay_micros() / 1e6).alias("delay"))
+                      (landing_delay_micros() / 1e6).alias("delay"))
     agg = rows.groupBy("local_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("delay", [0.5, 0.99], accuracy).alias("_q"))
