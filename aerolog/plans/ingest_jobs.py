@@ -80,12 +80,12 @@ def valid_requests(spark: SparkSession, tables: str, allow_negative_temp: bool =
     return rows.withColumn("t", epoch_second("received_at"))
 
 
-def throttled_readings(valid: DataFrame, gap_s: int, tz: str) -> DataFrame:
+def throttled_readings(valid: DataFrame, gap_s: int, tz: str, checkpoint: bool = True) -> DataFrame:
     """Throttle valid rows and stamp the kept ones as stored readings."""
     scaled = valid.select("request_id", "node", "t", "hpa", "hum", "temp", "eco2",
                           (F.col("iaq") * 10).cast("long").alias("_iaq"),
                           (F.col("voc") * 100).cast("long").alias("_voc"))
-    kept = thr.throttle(scaled, gap_s, payload=_PAYLOAD)
+    kept = thr.throttle(scaled, gap_s, payload=_PAYLOAD, checkpoint=checkpoint)
     kept = kept.select("request_id", "node", "t", "hpa", "hum", "temp", "eco2",
                        (F.col("_iaq") / 10).cast("decimal(10,1)").alias("iaq"),
                        (F.col("_voc") / 100).cast("decimal(10,2)").alias("voc"))

@@ -9,7 +9,8 @@ from aerolog import session
 from aerolog.functions.timezones import DEFAULT_TZ, epoch_second, local_date
 from aerolog.operators import samples as smp
 from aerolog.operators import throttle as thr
-from aerolog.operators import validate
+from aerolog.plans.ingest_jobs import throttled_readings
+from aerolog.schemas import MEASURES
 from aerolog.sources import read_samples, sinks
 
 SAMPLE_KEYS = ["sample_id", "sampled_at", "node", "boot_id"]
@@ -64,19 +65,17 @@ def sample_daily_means(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -
         "local_date", "node", "n", *smp.RAW_MEASURES)
 
 
+def quantized_rows(usable: DataFrame) -> DataFrame:
+    """Samples in the form that the throttle takes: the sample's id and second, and its quantized measures."""
+    return smp.quantize_samples(usable).select(
+        F.col("sample_id").alias("request_id"), "node", epoch_second("sampled_at").alias("t"), *MEASURES)
+
+
 def clean(samples: DataFrame, tz: str = DEFAULT_TZ, gateway_node: int | None = None,
           gap_s: int = thr.GAP_S) -> DataFrame:
     """Raw samples to stored readings: fault cut-off, calibration gate, quantization, throttle, stamp."""
     usable = smp.drop_uncalibrated(smp.drop_after_fault(smp.distinct_samples(samples)), gateway_node)
-    q = smp.quantize_samples(usable).select(
-        F.col("sample_id").alias("request_id"), "node", epoch_second("sampled_at").alias("t"),
-        "hpa", "hum", "temp", "eco2", (F.col("iaq") * 10).cast("long").alias("_iaq"),
-        (F.col("voc") * 100).cast("long").alias("_voc"))
-    kept = thr.throttle(q, gap_s, payload=["hpa", "hum", "temp", "eco2", "_iaq", "_voc"])
-    kept = kept.select("request_id", "node", "t", "hpa", "hum", "temp", "eco2",
-                       (F.col("_iaq") / 10).cast("decimal(10,1)").alias("iaq"),
-                       (F.col("_voc") / 100).cast("decimal(10,2)").alias("voc"))
-    return validate.stamp_readings(kept, tz)
+    return throttled_readings(quantized_rows(usable), gap_s, tz)
 
 
 def clean_samples(spark: SparkSession, tables: str, out: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
