@@ -5,9 +5,9 @@
 2. Each seed is joined to the first document that has it, so a passage in a thousand
    documents gives a thousand matches and not a million.
 3. The matches of two documents are chained: both positions rise, and words skipped between
-   matches cost a little.  A Fenwick tree finds the best chain before each match.
+   matches cost a little.
 4. Chains are aligned word by word, between their matches and outwards from their ends, and
-   stay when enough words agree.
+   stay when enough words agree.  Others are cut at their wide gaps and the parts judged alone.
 
 Odd input: null, empty and short texts share nothing; rows that repeat a document id count as
 one document; repetitions within a document are not reported; an empty table gives an empty
@@ -30,6 +30,7 @@ SEED_WORDS, SEED_WINDOW = 8, 16
 REACH = SEED_WORDS + SEED_WINDOW - 1
 #: Words that a chain may skip in one place, and what each costs against one for a matched word.
 MOST_SKIPPED, SKIP_COST = 60, 0.1
+FARTHEST = MOST_SKIPPED + SEED_WORDS
 
 
 def winnow(hashes: np.ndarray) -> np.ndarray:
@@ -62,28 +63,21 @@ def best_chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Split the matches (place here, place there) of two documents into chains, best first.
 
     The score of a chain ending in a match is its own words plus the best earlier chain less
-    the skipped words.  Written as score + cost * (both places), the best earlier one is a
-    prefix maximum over places there, which the tree keeps while places here rise.
+    the skipped words.  Only matches within the permitted gap are looked at, so a long passage
+    further up never hides the nearer matches of a later one.
     """
     matches = sorted(set(matches))
-    ranks = {y: i + 1 for i, y in enumerate(sorted({y for _, y in matches}))}
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(ranks) + 1)
-    score, before = [0.0] * len(matches), [-1] * len(matches)
-    waiting = 0  # matches at the same place here must not follow each other
+    score, before = [float(SEED_WORDS)] * len(matches), [-1] * len(matches)
+    oldest = 0
     for i, (x, y) in enumerate(matches):
-        while matches[waiting][0] < x:
-            node, value = ranks[matches[waiting][1]], (score[waiting] + SKIP_COST * sum(matches[waiting]), waiting)
-            while node < len(tree):
-                tree[node] = max(tree[node], value)
-                node += node & -node
-            waiting += 1
-        best, node = (-np.inf, -1), ranks[y] - 1
-        while node:
-            best = max(best, tree[node])
-            node -= node & -node
-        gain, last = best[0] - SKIP_COST * (x + y), best[1]
-        near = last >= 0 and max(x - matches[last][0], y - matches[last][1]) <= MOST_SKIPPED + SEED_WORDS
-        score[i], before[i] = (SEED_WORDS + gain, last) if near and gain > 0 else (SEED_WORDS, -1)
+        while x - matches[oldest][0] > FARTHEST:
+            oldest += 1
+        for j in range(oldest, i):
+            u, v = matches[j]
+            if u < x and 0 < y - v <= FARTHEST:
+                joined = SEED_WORDS + score[j] - SKIP_COST * (x - u + y - v)
+                if joined > score[i]:
+                    score[i], before[i] = joined, j
     used, chains = set(), []
     for i in sorted(range(len(matches)), key=lambda i: -score[i]):
         chain = []
@@ -120,6 +114,20 @@ def align(here: list, there: list, chain: list[tuple[int, int]]) -> tuple[int, i
     return first[0], end_x, first[1], end_y, same
 
 
+def passages(here: list, there: list, chain: list[tuple[int, int]], min_words: int, min_share: float, widest: int = FARTHEST) -> list[tuple[int, int, int, int, int]]:
+    """The alignment of a chain if enough words agree, else those of its parts between gaps of over half the width."""
+    found = align(here, there, chain)
+    if found[4] < min_words:
+        return []
+    if found[4] >= min_share * max(found[1] - found[0], found[3] - found[2]):
+        return [found]
+    widest //= 2
+    if widest < SEED_WINDOW:
+        return []
+    cuts = [i for i in range(1, len(chain)) if max(chain[i][0] - chain[i - 1][0], chain[i][1] - chain[i - 1][1]) > widest]
+    return [p for a, b in zip([0, *cuts], [*cuts, len(chain)]) for p in passages(here, there, chain[a:b], min_words, min_share, widest)]
+
+
 def shared_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50, min_share: float = 0.75) -> DataFrame:
     """One row per passage: document, ``start`` and ``end`` in words, the same in the first document that has it, and ``same_words``."""
     # The joined tables grow with the corpus, hence merge joins at every size and never a broadcast.
@@ -157,9 +165,9 @@ def shared_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
             rows = []
             for r in batch.to_pylist():
                 x, y = r["here"]["start"], r["there"]["start"]
-                a, b, c, d, same = align(r["here"]["words"], r["there"]["words"], [(m["x"] - x, m["y"] - y) for m in r["chain"]])
-                if same >= min_words and same >= min_share * max(b - a, d - c):
-                    rows.append((r["doc"], a + x, b + x, r["source"], c + y, d + y, same))
+                chain = [(m["x"] - x, m["y"] - y) for m in r["chain"]]
+                rows += [(r["doc"], a + x, b + x, r["source"], c + y, d + y, same)
+                         for a, b, c, d, same in passages(r["here"]["words"], r["there"]["words"], chain, min_words, min_share)]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(len(names))], names)
 
     return (chains.join(here, "number").join(there, "number").select("doc", "source", "chain", "here", "there")

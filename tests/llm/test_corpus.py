@@ -48,6 +48,23 @@ def test_shared_passages(documents, texts, no_documents):
     assert fuzzy_passages.shared_passages(no_documents).collect() == []
 
 
+def numbered(name: str, n: int) -> list[str]:
+    return [f"{name}{i}" for i in range(n)]
+
+
+def passages_of(spark, texts: list[list[str]]) -> set[tuple]:
+    rows = fuzzy_passages.shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    return {(r["doc_id"], r["start"], r["end"], r["source_id"], r["source_start"], r["source_end"]) for r in rows}
+
+
+@pytest.mark.parametrize("first, apart, second", [(300, 100, 80), (55, 50, 55)])
+def test_both_passages_of_a_pair_are_found(spark, first, apart, second):
+    """A long passage does not hide a later one, nor do words between two short ones lose both."""
+    texts = [numbered("long", first) + numbered(own, apart) + numbered("short", second) for own in "ab"]
+    after = first + apart
+    assert passages_of(spark, texts) == {(1, 0, first, 0, 0, first), (1, after, after + second, 0, after, after + second)}
+
+
 def test_url_rules_and_templates(spark):
     urls = ["https://Shop.Example.com/en/1", "http://www.example.com/en/2?q=/x", "http://a.net/es/", "http://a.net/es", "x", None, "ftp://", "http://b.org",
             "http://notcom/en/", "http://example.com", "://É.NET/fr/#a"]
