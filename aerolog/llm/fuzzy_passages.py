@@ -3,7 +3,8 @@
 1. Seeds: of every 16 consecutive runs of 8 words the one with the smallest hash.  Any 23
    words that two documents share hold a common seed, and a shared passage of 50 has two.
 2. Each seed is joined to the first document that has it, so a passage in a thousand
-   documents gives a thousand matches and not a million.
+   documents gives a thousand matches and not a million.  That document may hold only part
+   of the passage, so runs of the least reported length are joined to their first holder too.
 3. The matches of two documents are chained: both positions rise, and words skipped between
    matches cost a little.
 4. Chains are aligned word by word, between their matches and outwards from their ends, and
@@ -20,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolog.llm.tables import written
-from aerolog.llm.words import grams, runs, slices
+from aerolog.llm.words import grams, mix, power_tables, runs, slices
 
 SEED_WORDS, SEED_WINDOW = 8, 16
 REACH = SEED_WORDS + SEED_WINDOW - 1
@@ -33,12 +34,40 @@ MOST_SKIPPED, SKIP_COST = 60, 0.1
 FARTHEST = MOST_SKIPPED + SEED_WORDS
 
 
+def lowest(hashes: np.ndarray) -> np.ndarray:
+    """Place of the smallest hash (the last of equals) of every window; fewer hashes make one window."""
+    if not len(hashes):
+        return np.zeros(0, np.int64)
+    views = np.lib.stride_tricks.sliding_window_view(hashes[::-1], min(SEED_WINDOW, len(hashes)))
+    return (len(hashes) - 1 - (np.arange(len(views)) + views.argmin(axis=1)))[::-1]
+
+
 def winnow(hashes: np.ndarray) -> np.ndarray:
-    """Places of the smallest hash (the last of equals) of every window."""
-    if len(hashes) <= SEED_WINDOW:
-        return np.array([len(hashes) - 1 - int(np.argmin(hashes[::-1]))]) if len(hashes) else np.zeros(0, np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(hashes[::-1], SEED_WINDOW)
-    return np.unique(len(hashes) - 1 - (np.arange(len(views)) + views.argmin(axis=1)))
+    """Places of the smallest hashes of all windows."""
+    return np.unique(lowest(hashes))
+
+
+def shared_runs(words: np.ndarray, shared: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of ``size`` words that another document may hold, and the place of a seed near each one's middle.
+
+    ``shared`` has the places of seeds that other documents have.  Windows within a run have
+    the same seeds wherever the run occurs, so one seed of its own rules the run out.  Of runs
+    that overlap an equal one, as in a word said a thousand times, only the first counts.
+    """
+    picks = lowest(grams(words, SEED_WORDS))
+    own = np.ones(len(words) + 1, bool)
+    own[shared[shared < len(words)]] = False
+    before = np.concatenate([[0], np.cumsum(own[picks])])
+    windows = size - REACH + 1
+    at = np.flatnonzero(before[windows:] == before[:-windows]) if len(words) >= size else np.zeros(0, np.int64)
+    up, down = power_tables(len(words))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up, dtype=np.uint64)])
+    hashes = mix((total[at + size] - total[at]) * down[at])
+    order = np.argsort(hashes, kind="stable")
+    again = (np.diff(at[order]) < size) & (hashes[order][1:] == hashes[order][:-1])
+    first = np.ones(len(at), bool)
+    first[order[1:][again]] = False
+    return hashes[first], picks[at[first] + windows // 2]
 
 
 def seeds(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -59,12 +88,46 @@ def seeds(documents: DataFrame, key: str, text: str) -> DataFrame:
     return documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text).mapInArrow(run, "seed long, doc long, at int")
 
 
-def best_chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+def with_first(found: DataFrame, key: str) -> DataFrame:
+    """Add the first document and place of each key as ``source`` and ``source_at``, and its ``last`` document.
+
+    One shuffle of narrow rows; those of a key in very many documents spill to disk.
+    """
+    rows = Window.partitionBy(key).orderBy("doc", "at")
+    everything = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return found.select(key, "doc", "at", F.first("doc").over(everything).alias("source"), F.first("at").over(everything).alias("source_at"),
+                        F.last("doc").over(everything).alias("last"))
+
+
+def whole_matches(held: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """``doc``, ``source``, ``at`` and ``source_at`` for every run of ``size`` words and the first document that holds all of it.
+
+    ``held`` has the places (``doc``, ``at``) of shared seeds, ``texts`` has ``doc`` and ``text``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, shared = batch.column(0).to_numpy(), batch.column(2)
+            for part in slices(batch.column(1)):
+                found, own = runs(part), []
+                for row, (start, end) in enumerate(zip(found.first[:-1], found.first[1:]), part.first_row):
+                    hashes, at = shared_runs(found.hashes[start:end], shared[row].values.to_numpy(), size)
+                    own.append((hashes, np.full(len(at), docs[row], np.int64), at))
+                columns = [np.concatenate(x) for x in zip(*own)]
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0].view(np.int64)), pa.array(columns[1]), pa.array(columns[2].astype(np.int32))],
+                                                 ["run", "doc", "at"])
+
+    places = held.groupBy("doc").agg(F.collect_list("at").alias("shared"))
+    found = texts.join(places.hint("merge"), "doc").select("doc", "text", "shared").mapInArrow(run, "run long, doc long, at int")
+    return with_first(found, "run").where("doc != source").select("doc", "source", "at", "source_at")
+
+
+def best_chains(matches: list[tuple[int, int]], whole: set[tuple[int, int]] = frozenset()) -> list[list[tuple[int, int]]]:
     """Split the matches (place here, place there) of two documents into chains, best first.
 
     The score of a chain ending in a match is its own words plus the best earlier chain less
     the skipped words.  Only matches within the permitted gap are looked at, so a long passage
-    further up never hides the nearer matches of a later one.
+    further up never hides the nearer matches of a later one.  A match stays alone only if it is
+    in ``whole``.
     """
     matches = sorted(set(matches))
     score, before = [float(SEED_WORDS)] * len(matches), [-1] * len(matches)
@@ -85,7 +148,7 @@ def best_chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
             used.add(i)
             chain.append(matches[i])
             i = before[i]
-        if len(chain) > 1:
+        if len(chain) > 1 or chain and chain[0] in whole:
             chains.append(chain[::-1])
     return chains
 
@@ -131,16 +194,20 @@ def passages(here: list, there: list, chain: list[tuple[int, int]], min_words: i
 def shared_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50, min_share: float = 0.75) -> DataFrame:
     """One row per passage: document, ``start`` and ``end`` in words, the same in the first document that has it, and ``same_words``."""
     # The joined tables grow with the corpus, hence merge joins at every size and never a broadcast.
+    texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("text is not null")
     found = seeds(documents, key, text)
-    firsts = written(found.groupBy("seed").agg(F.min("doc").alias("source"), F.max("doc").alias("last"), F.min_by("at", F.struct("doc", "at")).alias("source_at"))
-                     .where("source < last").drop("last"), "shared-seeds")
-    pairs = (found.join(firsts.hint("merge"), "seed").where("doc != source").groupBy("doc", "source")
-             .agg(F.collect_set(F.struct("at", "source_at")).alias("matches")).where(F.size("matches") > 1))
+    held = written(with_first(found, "seed").where("source < last").drop("seed", "last"), "seed-places")
+    size = max(min_words, REACH)
+    room = max(REACH, (size - REACH + 1) // 2 + SEED_WINDOW)  # from a run's middle seed to its ends
+    matches = (held.where("doc != source").select("doc", "source", "at", "source_at", F.lit(False).alias("whole"))
+               .union(whole_matches(held, texts, size).withColumn("whole", F.lit(True))))
+    pairs = (matches.groupBy("doc", "source").agg(F.collect_set(F.struct("at", "source_at", "whole")).alias("matches"))
+             .where((F.size("matches") > 1) | F.col("matches")[0]["whole"]))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [{"doc": r["doc"], "source": r["source"], "chain": [{"x": x, "y": y} for x, y in chain]} for r in batch.to_pylist()
-                    for chain in best_chains([(m["at"], m["source_at"]) for m in r["matches"]])]
+                    for chain in best_chains([(m["at"], m["source_at"]) for m in r["matches"]], {(m["at"], m["source_at"]) for m in r["matches"] if m["whole"]})]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("doc", pa.int64()), ("source", pa.int64()), ("chain", pa.list_(pa.struct([("x", pa.int32()), ("y", pa.int32())])))]))
 
     chains = written(pairs.mapInArrow(chain, "doc long, source long, chain array<struct<x:int,y:int>>"), "chains")
@@ -148,11 +215,10 @@ def shared_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     def side(doc: str, place: str) -> DataFrame:
         """Where each chain lies in one of its documents, with room to grow at both ends."""
-        start = F.greatest(F.lit(0), F.col("chain")[0][place] - REACH)
+        start = F.greatest(F.lit(0), F.col("chain")[0][place] - room)
         return chains.select(F.col(doc).alias("doc"), "number", F.lit(place).alias("side"), start.alias("start"),
-                             (F.element_at("chain", -1)[place] + SEED_WORDS + REACH - start).alias("length"))
+                             (F.element_at("chain", -1)[place] + SEED_WORDS + room - start).alias("length"))
 
-    texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("text is not null")
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     cut = (side("doc", "x").union(side("source", "y")).join(texts.hint("merge"), "doc")
            .select("number", "side", "start", F.slice(words, F.col("start") + 1, F.col("length")).alias("words")))

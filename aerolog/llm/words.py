@@ -59,7 +59,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base from 0 to at least ``n`` - 1, and of its inverse."""
     if len(_powers.get("up", ())) < n:
         for name, base in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
             table = np.full(max(n, 1 << 20), base, np.uint64)
@@ -92,7 +93,7 @@ def runs(part: Slice, separators: tuple[int, ...] = SPACES, fold_case: bool = Fa
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     if not len(starts):
         return Runs(starts, ends, np.zeros(0, np.uint64), np.zeros(rows + 1, np.int64))
-    up, down = _power_tables(len(data))
+    up, down = power_tables(len(data))
     weighted = byte_codes(fold_case)[data] * up
     weighted[~inside] = 0
     hashes = mix(np.add.reduceat(weighted, starts) * down[starts] + (ends - starts).astype(np.uint64))

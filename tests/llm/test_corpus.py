@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -65,6 +66,19 @@ def test_both_passages_of_a_pair_are_found(spark, first, apart, second):
     assert passages_of(spark, texts) == {(1, 0, first, 0, 0, first), (1, after, after + second, 0, after, after + second)}
 
 
+def test_passage_whose_first_holder_has_only_part_of_it(spark):
+    """Documents 1 to 3 share more with each other than document 0 holds, down to the shortest passage."""
+    for length in (50, 60):
+        shared = numbered("w", length)
+        texts = [shared[:49]] + [numbered(own, 30) + shared + numbered(own + own, 30) for own in "abc"]
+        assert passages_of(spark, texts) >= {(i, 30, 30 + length, 1, 30, 30 + length) for i in (2, 3)}
+
+
+def test_a_repeated_word_gives_one_run():
+    words = np.full(900, 7, np.uint64)
+    assert [len(x) for x in fuzzy_passages.shared_runs(words, np.arange(900), 50)] == [1, 1]
+
+
 def test_url_rules_and_templates(spark):
     urls = ["https://Shop.Example.com/en/1", "http://www.example.com/en/2?q=/x", "http://a.net/es/", "http://a.net/es", "x", None, "ftp://", "http://b.org",
             "http://notcom/en/", "http://example.com", "://É.NET/fr/#a"]
