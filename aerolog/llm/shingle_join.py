@@ -11,7 +11,8 @@ least 0.75.  Every link is confirmed by exact set intersection; groups are what
    that pass the bound and are not connected yet are intersected.
 4. Clusters beyond one tile are first linked within tiles, then between one leader of each
    group found, so that many near copies soon become one group.  What stays apart is then
-   compared with everything else in its cluster, so no link is lost.
+   compared with everything else in its cluster, two blocks of documents at a time, so no
+   link is lost and no task holds a whole cluster.
 
 Odd input: texts without words have an empty set and no links; fewer than five words make
 one shingle; rows with a null id stay alone; rows that share an id are judged by their own
@@ -27,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolog.llm.components import connected
@@ -37,7 +38,7 @@ from aerolog.llm.words import Slice, grams, mix, runs, slices
 SHINGLE = 5
 PERCENT = 75
 KEYS, HASHES_PER_KEY = 48, 4
-#: Bytes of text compared in one tile; keeps a task's memory flat whatever the cluster's size.
+#: Bytes of text in one tile, or in each of two blocks that meet; keeps a task's memory flat whatever the cluster's size.
 TILE_BYTES = 8 << 20
 
 
@@ -158,6 +159,24 @@ def dealt(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tile", F.xxhash64("cluster", "band", F.pmod(F.xxhash64("doc"), "tiles")))
 
 
+def paired(rows: DataFrame) -> DataFrame:
+    """Each document in one tile for every other block of its band, so that all pairs meet but those within the ``largest`` group.
+
+    Blocks from 0 to ``apart`` - 1 hold the documents outside the largest group, the others that group.
+    """
+    inside = F.col("label") == F.col("largest")
+
+    def blocks(which: Column) -> Column:
+        return F.ceil(F.coalesce(F.sum(F.when(which, F.col("bytes"))), F.lit(0)) / TILE_BYTES)
+
+    needs = written(rows.groupBy("cluster", "band").agg(blocks(~inside).alias("apart"), blocks(inside).alias("together")).where("apart > 0"), "block-needs")
+    block = F.when(inside, F.col("apart") + F.pmod(F.xxhash64("doc"), "together")).otherwise(F.pmod(F.xxhash64("doc"), "apart"))
+    last = F.when(inside, F.col("apart")).otherwise(F.col("apart") + F.col("together")) - 1
+    others = F.filter(F.sequence(F.lit(0).cast("long"), last), lambda other: (other != F.col("block")) | (F.col("apart") + F.col("together") == 1))
+    return (rows.join(needs, ["cluster", "band"]).withColumn("block", block).withColumn("other", F.explode(others))
+            .withColumn("tile", F.xxhash64("cluster", "band", F.least("block", "other"), F.greatest("block", "other"))))
+
+
 def groups_of(links: list[DataFrame]) -> DataFrame:
     return connected(reduce(DataFrame.union, links))
 
@@ -189,14 +208,12 @@ def link_clusters(members: DataFrame, texts: DataFrame) -> DataFrame:
         if shrinking:
             links.append(link_tiles(dealt(banded(labelled(active, groups))), texts))
             groups = groups_of(links)
-    # The largest group of a cluster is dealt over the tiles; every other document visits all of them.
+    # Documents of a cluster's largest group need not meet each other again.
     inside = written(labelled(inside, groups), "large-cluster-groups")
     largest = (inside.groupBy("cluster", "label").count().groupBy("cluster")
                .agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
     rows = banded(inside.join(written(largest, "largest-groups"), "cluster"))
-    visits = (F.when(F.col("label") == F.col("largest"), F.array(F.pmod(F.xxhash64("doc"), "tiles")))
-              .otherwise(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-    links.append(link_tiles(rows.withColumn("tile", F.explode(visits)).withColumn("tile", F.xxhash64("cluster", "band", "tile")), texts))
+    links.append(link_tiles(paired(rows), texts))
     return groups_of(links)
 
 

@@ -21,6 +21,25 @@ def test_near_duplicates(documents, texts, monkeypatch, tile_bytes):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute.near_duplicates(texts)
 
 
+def test_no_tile_holds_a_whole_cluster(spark, monkeypatch):
+    """Documents of one cluster that are not linked still meet in tiles of bounded size."""
+    texts = spark.range(120).selectExpr("id as doc", "concat_ws(' ', transform(sequence(1, 100), x -> concat(id, 'x', x))) as text")
+    members = texts.selectExpr("0L as cluster", "doc", "96L as n_shingles", "1000L as bytes")
+    sizes, pairs, link_tiles = [], [], shingle_join.link_tiles
+
+    def measured(tiles, texts):
+        own = tiles.groupBy("tile").agg({"bytes": "sum", "doc": "collect_set"}).toDF("tile", "bytes", "docs").collect()
+        sizes.append(max(r["bytes"] for r in own))
+        pairs.append({(a, b) for r in own for a in r["docs"] for b in r["docs"]})
+        return link_tiles(tiles, texts)
+
+    monkeypatch.setattr(shingle_join, "TILE_BYTES", 10_000)
+    monkeypatch.setattr(shingle_join, "link_tiles", measured)
+    assert shingle_join.link_clusters(members, texts).collect() == []
+    assert max(sizes) <= 40_000  # two blocks, dealt by hash
+    assert len(pairs[-1]) == 120 * 120
+
+
 def test_no_near_duplicates_without_documents(no_documents):
     assert shingle_join.near_duplicates(no_documents).collect() == []
 
