@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog.llm import (decontaminate, fuzzy_passages, hilbert_shards, host_quality, personal_data, secret_scan, shingle_join, source_mix,
-                         token_counts, url_templates)
+                         token_counts, url_templates, whitening)
 from aerolog.llm.tables import table
 
 
@@ -92,3 +92,9 @@ def quality_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Rule measures of every document and whether it is kept, given its own failures and its source's."""
     judged = host_quality.judge(table(spark, folder, "documents").select("doc_id", "text", "source"))
     return judged.select("doc_id", *host_quality.MEASURES, "base_failed", "kept", "host_failure_share")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete embedding on its 32 strongest whitened components."""
+    found = whitening.whiten(table(spark, folder, "embeddings"), "vec_id", "embedding", 32)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
