@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolog.llm import (decontaminate, fuzzy_passages, hilbert_shards, host_quality, personal_data, secret_scan, shingle_join, source_mix,
+from aerolog.llm import (decontaminate, fuzzy_passages, hilbert_shards, host_quality, language_scores, personal_data, secret_scan, shingle_join, source_mix,
                          token_counts, url_templates, whitening)
 from aerolog.llm.tables import table
 
@@ -98,3 +98,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every complete embedding on its 32 strongest whitened components."""
     found = whitening.whiten(table(spark, folder, "embeddings"), "vec_id", "embedding", 32)
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is by a model of nine tenths of them, and whether it was held out."""
+    learn = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 10 != 0
+    return language_scores.score_texts(table(spark, folder, "documents"), "doc_id", "text", learn).select(
+        "doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

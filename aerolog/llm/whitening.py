@@ -27,7 +27,7 @@ from aerolog.llm.eigen import eigen
 
 GRAIN, SHIFT, LARGEST = 64, 1_000_000, 1e10
 BLOCK = 8192
-RESULTS = StructType.fromDDL("component int, n long, deviation decimal(38,0), whitened double, explained double, identity_error double")
+RESULTS = "component int, n long, deviation decimal(38,0), whitened double, explained double, identity_error double"
 
 
 class Centre(NamedTuple):
@@ -111,7 +111,7 @@ def whiten(rows: DataFrame, key: str, vector: str, components: int = 32) -> Data
     difference between the whitened covariance and the identity).  At most ``components`` are given, or as many as the vectors have entries.
     """
     vectors = usable(rows.select(F.col(key), F.col(vector).cast("array<double>").alias("_vector")), "_vector")
-    schema = StructType([vectors.schema[key], *RESULTS])
+    schema = StructType([vectors.schema[key], *StructType.fromDDL(RESULTS)])
     centre = centre_of(vectors)
     if centre is None:
         return rows.sparkSession.createDataFrame([], schema)
