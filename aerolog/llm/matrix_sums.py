@@ -1,7 +1,8 @@
 """Sums of matrices that tasks hold in part, added up by Spark row by row.
 
 Every task yields the rows of its own matrix once.  They are shuffled by row number and added as they
-stream past, so no task holds more than its rows of the one sum, whatever the number of tasks.
+stream past, so no task holds more than its rows of the one sum, whatever the number of tasks.  Short rows keep the
+batches that cross to Python small.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batch.num_rows:
             rows = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
             for line, row in zip(batch.column(0).to_pylist(), rows):
-                total[line] = total[line] + row if line in total else row
+                total[line] = total[line] + row if line in total else row.copy()
     if total:
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([r.tolist() for r in total.values()], pa.list_(pa.float64()))],
                                          ["line", "sums"])
