@@ -32,6 +32,7 @@ JOBS = {
     "throttled_requests": ingest_jobs.throttled_requests,
     "ingest_requests": ingest_jobs.ingest_requests,
     "ingest_requests_incremental": ingest_jobs.ingest_requests_incremental,
+    "scheduled_loads": ingest_jobs.scheduled_loads,
     "drop_recently_seen": ingest_jobs.drop_recently_seen,
     "reject_counts_daily": ingest_jobs.reject_counts_daily,
     "throttle_drop_rates": ingest_jobs.throttle_drop_rates,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from aerolog import session
 from aerolog.session import evaluate_once
-from aerolog.functions.timezones import DEFAULT_TZ, epoch_second, local_date
+from aerolog.functions.timezones import DEFAULT_TZ, epoch_second, in_local_days, local_date
 from aerolog.operators import throttle as thr
 from aerolog.operators import validate
+from aerolog.schemas import NODE_STATE, STORED_COLUMNS, STORED_READINGS
 from aerolog.sources import read_node_state, read_requests, sinks
 
 # Decimal measures cross the Python throttle step as scaled longs.
@@ -80,12 +82,12 @@ def valid_requests(spark: SparkSession, tables: str, allow_negative_temp: bool =
     return rows.withColumn("t", epoch_second("received_at"))
 
 
-def throttled_readings(valid: DataFrame, gap_s: int, tz: str, checkpoint: bool = True) -> DataFrame:
+def throttled_readings(valid: DataFrame, gap_s: int, tz: str, marked_at: str | None = None) -> DataFrame:
     """Throttle valid rows and stamp the kept ones as stored readings."""
     scaled = valid.select("request_id", "node", "t", "hpa", "hum", "temp", "eco2",
                           (F.col("iaq") * 10).cast("long").alias("_iaq"),
                           (F.col("voc") * 100).cast("long").alias("_voc"))
-    kept = thr.throttle(scaled, gap_s, payload=_PAYLOAD, checkpoint=checkpoint)
+    kept = thr.throttle(scaled, gap_s, payload=_PAYLOAD, marked_at=marked_at)
     kept = kept.select("request_id", "node", "t", "hpa", "hum", "temp", "eco2",
                        (F.col("_iaq") / 10).cast("decimal(10,1)").alias("iaq"),
                        (F.col("_voc") / 100).cast("decimal(10,2)").alias("voc"))
@@ -100,17 +102,19 @@ def throttled_requests(spark: SparkSession, tables: str, gap_s: int = thr.GAP_S)
 
 def ingest(spark: SparkSession, requests: DataFrame, out: str, tz: str = DEFAULT_TZ,
            state: DataFrame | None = None, gap_s: int = thr.GAP_S,
-           allow_negative_temp: bool = False) -> DataFrame:
+           allow_negative_temp: bool = False, run: str | None = None) -> DataFrame:
     """Requests to stored readings under ``out``.
 
-    Writes a new folder below ``<out>/checked`` -- every request's outcome, partitioned by
+    ``run`` names this batch: a batch repeated under its name replaces its own rejects and readings.
+    Writes a folder below ``<out>/checked`` -- every request's outcome, partitioned by
     outcome; the non-valid partitions are the reject log -- then throttles
     the ``valid`` partition into ``<out>/readings`` (partitioned by local
     date).  Validation comes first, so a reject never uses up a node's minute.
     With ``state`` (node, last_accepted_at) each node starts from its saved
     time.  Returns the readings written, read back.
     """
-    checked = f"{out}/checked/batch={uuid.uuid4().hex}"  # this batch alone feeds the throttle below
+    run = run or uuid.uuid4().hex
+    checked = f"{out}/checked/batch={run}"  # this batch alone feeds the throttle below
     sinks.write_checked_requests(
         validate.classified_requests(requests, allow_negative_temp=allow_negative_temp), checked)
     valid = (sinks.read_checked_requests(spark, checked).where(F.col("outcome") == "valid")
@@ -118,14 +122,14 @@ def ingest(spark: SparkSession, requests: DataFrame, out: str, tz: str = DEFAULT
     if state is not None:
         valid = thr.drop_recently_seen(valid, state, gap_s)
     readings = throttled_readings(valid, gap_s, tz)
-    sinks.append_readings(readings, f"{out}/readings")
+    sinks.append_readings(readings, f"{out}/readings", run)
     return sinks.read_stored_readings(spark, f"{out}/readings")
 
 
 def ingest_requests(spark: SparkSession, tables: str, out: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
     """Whole batch ingest of the request log; returns the stored readings."""
     out = out or session.run_folder(spark, "ingest")
-    return ingest(spark, read_requests(spark, tables), out, tz)
+    return ingest(spark, read_requests(spark, tables), out, tz, run="all")
 
 
 def ingest_requests_incremental(spark: SparkSession, tables: str, out: str | None = None,
@@ -137,14 +141,47 @@ def ingest_requests_incremental(spark: SparkSession, tables: str, out: str | Non
     """
     out = out or session.run_folder(spark, "ingest_incremental")
     state = read_node_state(spark, tables)
-    stored = ingest(spark, read_requests(spark, tables), out, tz, state=state)
-    new_last = stored.groupBy("node").agg(F.max("created_at").alias("_new"))
-    updated = (state.join(new_last, "node", "full")
-               .select("node", F.coalesce("_new", "last_accepted_at").alias("last_accepted_at")))
-    sinks.write_node_state(updated, f"{out}/node_state")
+    stored = ingest(spark, read_requests(spark, tables), out, tz, state=state, run="all")
+    sinks.write_node_state(moved_state(state, stored), f"{out}/node_state")
     return stored
 
 
+def moved_state(state: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per node the time of its latest reading in ``stored``, else what ``state`` has."""
+    latest = stored.groupBy("node").agg(F.max("created_at").alias("_new"))
+    return state.join(latest, "node", "full").select("node", F.coalesce("_new", "last_accepted_at").alias("last_accepted_at"))
+
+
+def load_run(spark: SparkSession, requests: DataFrame, out: str, run: str, before: str | None, tz: str = DEFAULT_TZ) -> None:
+    """Ingest one scheduled run's requests below ``out``, going on from the state that the run ``before`` left.
+
+    Readings, rejects and state are stored under the run's own name, so a run may be repeated at any time.
+    """
+    state = (spark.read.schema(NODE_STATE).parquet(f"{out}/node_state/run={before}") if before
+             else spark.createDataFrame([], NODE_STATE))
+    ingest(spark, requests, out, tz, state=state, run=run)
+    stored = sinks.read_stored_readings(spark, f"{out}/readings/run={run}")
+    sinks.write_node_state(moved_state(state, stored), f"{out}/node_state/run={run}")
+
+
+def scheduled_loads(spark: SparkSession, tables: str, out: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The request log loaded in one run for each quarter (UTC) in which requests landed, earliest first.
+
+    Returns the stored readings with their ``run``, the first day of its quarter.
+    """
+    out = out or session.run_folder(spark, "scheduled_loads")
+    requests = read_requests(spark, tables)
+    quarters = requests.select(F.trunc(local_date("landed_at", "UTC"), "quarter").alias("run")).distinct().orderBy("run").collect()
+    before = None
+    for quarter in [row.run for row in quarters]:
+        last = (quarter.replace(day=28) + dt.timedelta(days=66)).replace(day=1) - dt.timedelta(days=1)
+        load_run(spark, requests.where(in_local_days("landed_at", str(quarter), str(last), "UTC")), out, str(quarter), before, tz)
+        before = str(quarter)
+    if not quarters:
+        return spark.createDataFrame([], STORED_READINGS).withColumn("run", F.lit(None).cast("date"))
+    return spark.read.schema(f"{STORED_READINGS.toDDL()}, run date").parquet(f"{out}/readings").select(*STORED_COLUMNS, "run")
+
+
 def drop_recently_seen(spark: SparkSession, tables: str, gap_s: int = thr.GAP_S) -> DataFrame:
     """Valid requests whose node was not accepted within ``gap_s`` seconds before, per saved state."""
     valid = valid_requests(spark, tables).select("request_id", "node", "t").dropDuplicates(["request_id"])

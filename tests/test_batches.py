@@ -7,7 +7,6 @@ import time
 from aerolog import __main__ as command_line
 from aerolog.operators import history, models, report
 from aerolog.plans import ingest_jobs, report_jobs
-from aerolog.sources import sinks
 from aerolog.streaming import jobs as stream_jobs
 from tests.cases import AGENT, BASE_MESSAGE, b64, body_for, nodes_df, readings_df, requests_df
 
@@ -91,10 +90,7 @@ def test_readings_arrive_while_the_ingest_keeps_running(spark, scratch):
     found = 0
     for _ in range(60):
         time.sleep(1)
-        try:
-            found = sinks.read_stored_readings(spark, f"{scratch}/out/readings").count()
-        except Exception:  # the folder is not there yet
-            continue
+        found = stream_jobs.streamed_readings(spark, f"{scratch}/out").rows().count()
         if found:
             break
     for query in spark.streams.active:
