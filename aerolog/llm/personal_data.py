@@ -9,7 +9,7 @@ each candidate.
 
 Odd input: a null text is empty; repeated rows are scanned each; an input column named
 ``personal`` is replaced; an empty table gives an empty result.  The patterns neither
-backtrack nor recurse over long runs, so their cost grows with the length of the text.
+backtrack nor recurse over long runs.  Placing the matches costs the square of their number in one text.
 """
 
 from __future__ import annotations
@@ -48,8 +48,8 @@ def matches(text: Column, pattern: str) -> Column:
     The pieces between the matches give their places: a match starts where the lengths of
     all earlier pieces and matches end.
     """
-    pieces = F.split(text, pattern, -1)
-    pairs = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m, i: F.struct(m.alias("match"), F.get(pieces, i).alias("before")))
+    pairs = F.transform(F.arrays_zip(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))),
+                        lambda pair: F.struct(pair["0"].alias("before"), pair["1"].alias("match")))
     none = "cast(array() as array<struct<start:bigint,end:bigint,match:string,before:string>>)"
 
     def place(state: Column, pair: Column) -> Column:
@@ -58,7 +58,8 @@ def matches(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"), F.right(pair["before"], F.lit(40)).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), F.expr(none).alias("spans")), place, lambda state: state["spans"])
+    found = F.filter(pairs, lambda pair: pair["match"].isNotNull())  # no match follows the last piece
+    return F.aggregate(found, F.struct(F.lit(0).cast("long").alias("at"), F.expr(none).alias("spans")), place, lambda state: state["spans"])
 
 
 def luhn(digits: Column) -> Column:
@@ -130,6 +131,14 @@ def estimate(patterns: list[tuple[str, tuple[int, ...], int]], rounds: int = 50)
     return constant, by_kind, by_vote
 
 
+def in_order(spans: Column) -> Column:
+    """Spans by kind, those with a sure format first, then by start."""
+    kinds = F.array(*map(F.lit, dict.fromkeys([*SURE, *LOOSE])))
+    placed = F.transform(spans, lambda s: F.struct(F.array_position(kinds, s["kind"]).alias("place"), s["start"].alias("start"), s["end"].alias("end"),
+                                                   s["kind"].alias("kind"), s["sure"].alias("sure")))
+    return F.transform(F.sort_array(placed), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["sure"].alias("sure")))
+
+
 def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with ``personal``: spans in characters with their kind and whether the format alone was ``sure``."""
     documents = without(documents, {"personal"} - {text.lower()})
@@ -147,4 +156,4 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     sure = F.concat(*[sure_spans(content, kind) for kind in SURE])
     more = F.transform(F.filter(candidates(content), accepted), lambda c: F.struct(c["kind"], c["start"], c["end"], F.lit(False).alias("sure")))
     apart = F.filter("_more", lambda m: ~F.exists("_sure", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
-    return documents.withColumns({"_sure": sure, "_more": more}).withColumn("personal", F.concat("_sure", apart)).drop("_sure", "_more")
+    return documents.withColumns({"_sure": sure, "_more": more}).withColumn("personal", in_order(F.concat("_sure", apart))).drop("_sure", "_more")

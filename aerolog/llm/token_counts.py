@@ -7,8 +7,8 @@ Ties go to the piece that starts first.  Characters outside the vocabulary cost
 than the worst piece and count as one token per UTF-8 byte where the vocabulary has byte
 pieces, else one token for each run of them.
 
-No piece crosses a space (a piece that has the word mark has it in front), so a text is
-counted word by word and repeated words are looked up.
+Spaces stand in pieces only in front of a word or by themselves, so a text is counted word by
+word, each with all spaces before it, and repeated words are looked up.
 
 Odd input: a null or empty text has no tokens and a score of 0; repeated rows are counted
 each; input columns named like a result are replaced by it.
@@ -17,6 +17,7 @@ each; input columns named like a result are replaced by it.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 from aerolog.llm.tables import without
 
 MARK = "▁"
+SPACED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_WORDS = 500_000
 
@@ -84,8 +86,8 @@ class WordCounter(dict):
     def count(self, text: str | None) -> tuple[float, int]:
         if not text:
             return 0.0, 0
-        parts = text.replace(MARK, " ").split(" ")
-        found = [self[MARK + part] for part in (parts[1:] if not parts[0] else parts)]
+        marked = text.replace(" ", MARK)
+        found = [self[word] for word in SPACED_WORD.findall(marked if marked[0] == MARK else MARK + marked)]
         return sum(x[0] for x in found), sum(x[1] for x in found)
 
 

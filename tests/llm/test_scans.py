@@ -6,7 +6,7 @@ import os
 
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
-from aerolog.llm import decontaminate, host_quality, personal_data, secret_scan, token_counts, trigrams
+from aerolog.llm import decontaminate, host_quality, personal_data, queries, secret_scan, token_counts, trigrams
 from tests.llm import brute
 
 
@@ -34,6 +34,18 @@ def test_personal_data(documents, texts, no_documents):
     assert personal_data.find_personal_data(no_documents).collect() == []
 
 
+def test_spans_are_listed_by_kind_then_start(spark, scratch):
+    """Added spans stand among the sure ones; the digest covers the sure ones alone.  Numbers and addresses are made up."""
+    text = "please call (212) 555-0134 or +1 212 555 0199 or 10.0.0.1 or a@b.org"
+    rows = [(i, text) for i in range(30)] + [(99, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: r for r in queries.personal_data_documents(spark, scratch).collect()}
+    want = [(k, text.index(m), text.index(m) + len(m)) for k, m in (("email", "a@b.org"), ("ip", "10.0.0.1"), ("phone", "(212) 555-0134"), ("phone", "+1 212 555 0199"))]
+    assert found[3]["spans"] == ",".join(f"{k}:{a}:{b}" for k, a, b in want)
+    assert found[3]["base_sha256"] == brute.digest(brute.personal(text)) and found[99]["base_sha256"] == brute.digest([])
+    assert [found[3][f"n_{k}"] for k in ("email", "ip", "card", "phone")] == [1, 1, 0, 1]
+
+
 def test_labeler_reliability_decides_about_loose_spans(spark):
     """Context agrees with shape here, so both count; a number called an order is left alone."""
     rows = [(i, "please call (212) 555-0134 today") for i in range(30)] + [(i, "see order 123-456-7890 today") for i in range(30, 60)]
@@ -60,11 +72,14 @@ def test_token_counts_equal_the_tokenizer(documents, texts, no_documents):
     pieces, _ = token_counts.load_vocabulary(path)
     vocabulary = [("<unk>", 0.0), *[(f"<0x{b:02X}>", min(s for _, s in pieces)) for b in range(256)], *pieces]
     tokenizer = Tokenizer(models.Unigram(vocabulary, 0, True))
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace()
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(split=False)  # pieces of several spaces stay whole
     tokenizer.decoder = decoders.Metaspace()
     rows = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(documents, path).collect()}
     assert rows == {i: len(tokenizer.encode(t or "", add_special_tokens=False)) for i, t in texts.items()}
     assert token_counts.count_tokens(no_documents, path).collect() == []
+    spaced = ["a    b", "def f():\n        return  1\n", "   ", " a ", "a" + " " * 40 + "b  ", "\u2581 x\u2581\u2581y"]
+    counter = token_counts.WordCounter(*token_counts.load_vocabulary(path))
+    assert [counter.count(t)[1] for t in spaced] == [len(tokenizer.encode(t, add_special_tokens=False)) for t in spaced]
 
 
 def test_benchmark_passages(spark, documents, texts, no_documents):
