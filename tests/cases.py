@@ -10,7 +10,7 @@ from aerolog import schemas
 
 UTC = dt.timezone.utc
 BASE_MESSAGE = "101325 hPa; 45% (humidity); 21 °C; 25.0 IAQ;  500 ppm (eCO2); 0.50 VOC"
-AGENT = "SensorNode/4100000033"
+AGENT = "SensorNode/4000000007"
 
 
 def b64(text: str) -> str:
@@ -40,20 +40,8 @@ def readings_df(spark, rows):
     return spark.createDataFrame(data, schemas.READINGS)
 
 
-# The registry of the hand-made cases: node, label, floor.
-NODES = [
-    (4100000011, "archive", -1),
-    (4100000022, "bakery", 0),
-    (4100000033, "foyer", 0),
-    (410000044, "lobby", 0),
-    (4100000055, "aviary", 1),
-    (410000066, "map room", 1),
-    (410000077, "darkroom", 1),
-    (4100000088, "workshop", 1),
-    (4100000099, "dome", 2),
-    (4100000111, "lab", 2),
-    (4100000122, "studio", 2),
-]
+# Node, label, floor: two rooms share a floor, and one of them sends nothing.  Other ids in the cases are not registered.
+NODES = [(71, "cellar", -1), (4000000007, "kitchen", 0), (72, "porch", 0), (4000000009, "loft", 2)]
 
 
 def nodes_df(spark):

@@ -15,16 +15,16 @@ from aerolog.operators import report
 from tests.cases import nodes_df, readings_df
 
 GOLDEN = [
-    (1, "2024-01-14 22:59:59", 4100000033, 100000, 10, 10, "10.0", 400, "0.10"),
-    (2, "2024-01-14 23:00:00", 4100000033, 101399, 45, 21, "25.0", 500, "0.29"),
+    (1, "2024-01-14 22:59:59", 4000000007, 100000, 10, 10, "10.0", 400, "0.10"),
+    (2, "2024-01-14 23:00:00", 4000000007, 101399, 45, 21, "25.0", 500, "0.29"),
     (3, "2024-01-15 08:00:00", 1000000, 100000, 50, 20, "30.0", 550, "0.57"),
     (4, "2024-01-15 09:00:00", 99, 100050, 51, 19, "31.0", 560, "0.58"),
-    (5, "2024-01-15 10:00:00", 4100000133, 100900, 40, 15, "40.0", 580, "0.60"),
-    (6, "2024-01-15 11:00:00", 4100000099, 101000, 42, 16, "42.0", 590, "0.70"),
-    (7, "2024-01-15 12:00:00", 4100000033, 101299, 46, 22, "50.5", 600, "0.50"),
-    (8, "2024-01-15 12:00:00", 4100000033, 101199, 48, 22, "60.1", 701, "1.15"),
-    (9, "2024-01-15 22:59:59", 4100000011, 91950, 80, 12, "100.0", 900, "2.00"),
-    (10, "2024-01-15 23:00:00", 4100000011, 100000, 10, 10, "10.0", 400, "0.10"),
+    (5, "2024-01-15 10:00:00", 4000000133, 100900, 40, 15, "40.0", 580, "0.60"),
+    (6, "2024-01-15 11:00:00", 4000000009, 101000, 42, 16, "42.0", 590, "0.70"),
+    (7, "2024-01-15 12:00:00", 4000000007, 101299, 46, 22, "50.5", 600, "0.50"),
+    (8, "2024-01-15 12:00:00", 4000000007, 101199, 48, 22, "60.1", 701, "1.15"),
+    (9, "2024-01-15 22:59:59", 71, 91950, 80, 12, "100.0", 900, "2.00"),
+    (10, "2024-01-15 23:00:00", 71, 100000, 10, 10, "10.0", 400, "0.10"),
 ]
 
 
@@ -39,12 +39,12 @@ def test_overview_of_the_day(spark, golden):
     got = [(r.position, r.node_lbl, r.floor, r.nb, r.avg_hpa, r.avg_hum, r.avg_temp, r.avg_iaq, r.avg_eco2, r.avg_voc)
            for r in rows]
     assert got == [
-        (1, "archive", -1, 1, 919.0, 80.0, 12.0, 1000.0, 900.0, 200.0),
-        (2, "foyer", 0, 3, 1012.0, 46.33, 21.67, 452.0, 600.33, 64.67),
-        (3, "dome", 2, 1, 1010.0, 42.0, 16.0, 420.0, 590.0, 70.0),
+        (1, "cellar", -1, 1, 919.0, 80.0, 12.0, 1000.0, 900.0, 200.0),
+        (2, "kitchen", 0, 3, 1012.0, 46.33, 21.67, 452.0, 600.33, 64.67),
+        (3, "loft", 2, 1, 1010.0, 42.0, 16.0, 420.0, 590.0, 70.0),
         (4, "99", 3, 1, 1000.0, 51.0, 19.0, 310.0, 560.0, 58.0),
         (5, "1000000", 3, 1, 1000.0, 50.0, 20.0, 300.0, 550.0, 57.0),
-        (6, "4100000133", 3, 1, 1009.0, 40.0, 15.0, 400.0, 580.0, 60.0),
+        (6, "4000000133", 3, 1, 1009.0, 40.0, 15.0, 400.0, 580.0, 60.0),
     ]
 
 
@@ -52,25 +52,25 @@ def test_charts_of_the_day(spark, golden):
     rows = report.daily_report(golden, nodes_df(spark), "2024-01-15").collect()
     over = [r for r in rows if r.kind == "overview"][0]
     assert over.title == "Overview on 2024-01-15 between 00:00:00 and 23:59:59"
-    assert over.labels[:2] == ["archive@F-1 (1)", "foyer@F0 (3)"]
+    assert over.labels[:2] == ["cellar@F-1 (1)", "kitchen@F0 (3)"]
     assert over.temp == [12, 21, 16, 19, 20, 15]
-    foyer = [r for r in rows if r.kind == "node" and r.node == 4100000033][0]
-    assert foyer.title == 'Room "foyer" on 2024-01-15 between 00:00:00 and 13:00:00'
-    assert foyer.labels == ["00:00:00", "13:00:00"]
-    assert (foyer.iaq, foyer.eco2, foyer.voc) == ([250, 601], [500, 701], [29, 115])
-    assert (foyer.hpa, foyer.temp, foyer.hum) == ([93, 91], [21, 22], [45, 48])
-    archive = [r for r in rows if r.kind == "node" and r.node == 4100000011][0]
-    assert archive.hpa == [-1]
-    assert foyer.position == 2 and over.position == 0
+    kitchen = [r for r in rows if r.kind == "node" and r.node == 4000000007][0]
+    assert kitchen.title == 'Room "kitchen" on 2024-01-15 between 00:00:00 and 13:00:00'
+    assert kitchen.labels == ["00:00:00", "13:00:00"]
+    assert (kitchen.iaq, kitchen.eco2, kitchen.voc) == ([250, 601], [500, 701], [29, 115])
+    assert (kitchen.hpa, kitchen.temp, kitchen.hum) == ([93, 91], [21, 22], [45, 48])
+    cellar = [r for r in rows if r.kind == "node" and r.node == 71][0]
+    assert cellar.hpa == [-1]
+    assert kitchen.position == 2 and over.position == 0
 
 
 def test_remap_moves_history_one_hop(spark, golden):
     from aerolog.operators import registry
-    remap = spark.createDataFrame([(4100000133, 4100000099)], "old_node long, new_node long")
+    remap = spark.createDataFrame([(4000000133, 4000000009)], "old_node long, new_node long")
     moved = registry.remap_nodes(golden, remap).drop("original_node")
     day = report.filter_local_days(moved, "2024-01-15").drop("local_date")
     rows = {r.node_lbl: r for r in report.daily_overview(day, nodes_df(spark)).collect()}
-    assert len(rows) == 5 and rows["dome"].nb == 2 and rows["dome"].avg_hpa == 1009.5
+    assert len(rows) == 5 and rows["loft"].nb == 2 and rows["loft"].avg_hpa == 1009.5
 
 
 def test_empty_day_fails(spark, golden):
@@ -137,7 +137,7 @@ def test_session_time_zone_does_not_change_results(spark, data_dir):
 def test_range_report_equals_its_single_days(spark):
     rows = readings_df(spark, [(1, "2024-05-01 10:00:00", 99, 100000, 50, 20, "30.0", 550, "0.57"),
                                (2, "2024-05-03 10:00:00", 99, 100100, 51, 21, "31.0", 560, "0.58"),
-                               (3, "2024-05-03 11:00:00", 4100000033, 100100, 51, 21, "31.0", 560, "0.58")])
+                               (3, "2024-05-03 11:00:00", 4000000007, 100100, 51, 21, "31.0", 560, "0.58")])
     nodes = nodes_df(spark)
     span = report.daily_report(rows, nodes, "2024-05-01", end_day="2024-05-03").collect()
     single = [r for day in ("2024-05-01", "2024-05-03") for r in report.daily_report(rows, nodes, day).collect()]

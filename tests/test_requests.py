@@ -80,7 +80,7 @@ def test_outcome(classified, index):
 
 
 def test_node_ids(classified):
-    assert classified[0].node == 4100000033
+    assert classified[0].node == 4000000007
     proxy = [i for i, c in enumerate(CASES) if c[0] == "proxy prefix"][0]
     assert classified[proxy].node == 42
 
