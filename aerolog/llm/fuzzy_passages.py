@@ -4,9 +4,11 @@
    words that two documents share hold a common seed, and a shared passage of 50 has two.
 2. Each seed is joined to the first document that has it, so a passage in a thousand
    documents gives a thousand matches and not a million.  That document may hold only part
-   of the passage, so runs of the least reported length are joined to their first holder too.
+   of the passage, so runs of the least reported length are joined to their first holder too,
+   and seeds of short pieces also to the last document before that has them.
 3. The matches of two documents are chained: both positions rise, and words skipped between
-   matches cost a little.
+   matches cost a little.  Fenwick trees over the places in the other document give each
+   match its best predecessor.
 4. Chains are aligned word by word, between their matches and outwards from their ends, and
    stay when enough words agree.  Others are cut at their wide gaps and the parts judged alone.
 
@@ -17,6 +19,7 @@ result.  Exact copies are reported as one passage that spans the text.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +32,8 @@ from aerolog.llm.words import grams, mix, power_tables, runs, slices
 
 SEED_WORDS, SEED_WINDOW = 8, 16
 REACH = SEED_WORDS + SEED_WINDOW - 1
-#: Words that a chain may skip in one place, and what each costs against one for a matched word.
-MOST_SKIPPED, SKIP_COST = 60, 0.1
+#: Words that a chain may skip in one place, and what a matched word is worth in skipped ones.
+MOST_SKIPPED, WORD_WORTH = 60, 10
 FARTHEST = MOST_SKIPPED + SEED_WORDS
 
 
@@ -89,14 +92,14 @@ def seeds(documents: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def with_first(found: DataFrame, key: str) -> DataFrame:
-    """Add the first document and place of each key as ``source`` and ``source_at``, and its ``last`` document.
+    """Add the first document and place of each key as ``source`` and ``source_at``, those of the row before, and its ``last`` document.
 
     One shuffle of narrow rows; those of a key in very many documents spill to disk.
     """
     rows = Window.partitionBy(key).orderBy("doc", "at")
     everything = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return found.select(key, "doc", "at", F.first("doc").over(everything).alias("source"), F.first("at").over(everything).alias("source_at"),
-                        F.last("doc").over(everything).alias("last"))
+                        F.lag("doc").over(rows).alias("before"), F.lag("at").over(rows).alias("before_at"), F.last("doc").over(everything).alias("last"))
 
 
 def whole_matches(held: DataFrame, texts: DataFrame, size: int) -> DataFrame:
@@ -121,26 +124,85 @@ def whole_matches(held: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     return with_first(found, "run").where("doc != source").select("doc", "source", "at", "source_at")
 
 
+def short_pieces(held: DataFrame, min_words: int) -> DataFrame:
+    """Matches with the last document before, for seeds whose first holder shares too few words around them to give a passage.
+
+    A changed passage falls into pieces, and each piece may occur first in another document.
+    """
+    near = Window.partitionBy("doc", "source").orderBy("at").rangeBetween(-FARTHEST, FARTHEST)
+    alone = held.withColumn("extent", F.max("at").over(near) - F.min("at").over(near)).where(F.col("extent") < min_words - SEED_WORDS)
+    return alone.where("before not in (doc, source)").select("doc", F.col("before").alias("source"), "at", F.col("before_at").alias("source_at"))
+
+
+class NearestBest:
+    """The highest entry among places ``y - FARTHEST`` to ``y - 1``.
+
+    Every stretch of ``FARTHEST`` places has two Fenwick trees of maxima, one from each end.
+    What lies before ``y`` is the front of its own stretch and the back of the one before.
+    """
+
+    def __init__(self) -> None:
+        self.fronts: dict[int, list] = {}
+        self.backs: dict[int, list] = {}
+
+    def add(self, y: int, entry: tuple[int, int]) -> None:
+        stretch, place = divmod(y, FARTHEST)
+        for trees, at in ((self.fronts, place + 1), (self.backs, FARTHEST - place)):
+            tree = trees.setdefault(stretch, [NOTHING] * (FARTHEST + 1))
+            while at <= FARTHEST:
+                tree[at] = max(tree[at], entry)
+                at += at & -at
+
+    def before(self, y: int) -> tuple[int, int]:
+        stretch, place = divmod(y, FARTHEST)
+        best = NOTHING
+        for tree, at in ((self.fronts.get(stretch), place), (self.backs.get(stretch - 1), FARTHEST - place)):
+            while tree and at:
+                best = max(best, tree[at])
+                at -= at & -at
+        return best
+
+
+NOTHING = (-1, -1)
+
+
 def best_chains(matches: list[tuple[int, int]], whole: set[tuple[int, int]] = frozenset()) -> list[list[tuple[int, int]]]:
     """Split the matches (place here, place there) of two documents into chains, best first.
 
     The score of a chain ending in a match is its own words plus the best earlier chain less
     the skipped words.  Only matches within the permitted gap are looked at, so a long passage
-    further up never hides the nearer matches of a later one.  A match stays alone only if it is
-    in ``whole``.
+    further up never hides the nearer matches of a later one.  Matches are taken in stretches of
+    that gap: those of the stretch before are added from its end, while the places that ask for
+    them fall, and those of the same stretch as they come.  A match stays alone only if it is in
+    ``whole``.
     """
-    matches = sorted(set(matches))
-    score, before = [float(SEED_WORDS)] * len(matches), [-1] * len(matches)
-    oldest = 0
-    for i, (x, y) in enumerate(matches):
-        while x - matches[oldest][0] > FARTHEST:
-            oldest += 1
-        for j in range(oldest, i):
-            u, v = matches[j]
-            if u < x and 0 < y - v <= FARTHEST:
-                joined = SEED_WORDS + score[j] - SKIP_COST * (x - u + y - v)
-                if joined > score[i]:
-                    score[i], before[i] = joined, j
+    matches = sorted(set(matches), key=lambda m: (m[0], -m[1]))  # equal places here never follow each other
+    own = SEED_WORDS * WORD_WORTH
+    score, before = [own] * len(matches), [-1] * len(matches)
+
+    def entry(j: int) -> tuple[int, int]:
+        return score[j] + sum(matches[j]), j
+
+    earlier, begin = range(0), 0
+    while begin < len(matches):
+        stretch = matches[begin][0] // FARTHEST
+        end = bisect_left(matches, (stretch + 1) * FARTHEST, begin, key=lambda m: m[0])
+        best, left = [NOTHING] * (end - begin), list(earlier)
+        if left and matches[left[0]][0] // FARTHEST == stretch - 1:
+            tree = NearestBest()
+            for i in reversed(range(begin, end)):
+                while left and matches[left[-1]][0] >= matches[i][0] - FARTHEST:
+                    j = left.pop()
+                    tree.add(matches[j][1], entry(j))
+                best[i - begin] = tree.before(matches[i][1])
+        tree = NearestBest()
+        for i in range(begin, end):
+            x, y = matches[i]
+            value, j = max(best[i - begin], tree.before(y))
+            if value > x + y:
+                score[i], before[i] = own + value - x - y, j
+            tree.add(y, entry(i))
+        earlier, begin = range(begin, end), end
     used, chains = set(), []
     for i in sorted(range(len(matches)), key=lambda i: -score[i]):
         chain = []
@@ -199,7 +261,7 @@ def shared_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
     held = written(with_first(found, "seed").where("source < last").drop("seed", "last"), "seed-places")
     size = max(min_words, REACH)
     room = max(REACH, (size - REACH + 1) // 2 + SEED_WINDOW)  # from a run's middle seed to its ends
-    matches = (held.where("doc != source").select("doc", "source", "at", "source_at", F.lit(False).alias("whole"))
+    matches = (held.where("doc != source").select("doc", "source", "at", "source_at").union(short_pieces(held, size)).withColumn("whole", F.lit(False))
                .union(whole_matches(held, texts, size).withColumn("whole", F.lit(True))))
     pairs = (matches.groupBy("doc", "source").agg(F.collect_set(F.struct("at", "source_at", "whole")).alias("matches"))
              .where((F.size("matches") > 1) | F.col("matches")[0]["whole"]))

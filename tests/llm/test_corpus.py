@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -93,6 +94,30 @@ def test_passage_whose_first_holder_has_only_part_of_it(spark):
         assert passages_of(spark, texts) >= {(i, 30, 30 + length, 1, 30, 30 + length) for i in (2, 3)}
 
 
+def test_changed_passage_whose_pieces_have_other_first_holders(spark):
+    """Five changed words in 200, and every piece between them lies in an earlier document of its own."""
+    shared = numbered("w", 200)
+    changed = [f"new{i}" if i % 40 == 39 else w for i, w in enumerate(shared)]
+    pieces = [numbered(f"p{i}-", 20) + shared[i * 40:i * 40 + 39] + numbered(f"q{i}-", 20) for i in range(5)]
+    assert (6, 0, 199, 5, 0, 199) in passages_of(spark, [*pieces, shared, changed])
+
+
+def test_chains_take_the_best_predecessor_within_the_gap():
+    """Scores equal those of a search through all earlier matches."""
+    draw = random.Random(3)
+    for _ in range(200):
+        reach = draw.choice([30, 150, 600])
+        matches = sorted({(draw.randrange(reach), draw.randrange(reach)) for _ in range(draw.randrange(1, 60))})
+        best = {}
+        for x, y in matches:
+            links = [best[u, v] + u + v - x - y for u, v in best if 0 < x - u <= fuzzy_passages.FARTHEST and 0 < y - v <= fuzzy_passages.FARTHEST]
+            best[x, y] = 80 + max([0, *links])
+        chains = fuzzy_passages.best_chains(matches, set(matches))
+        assert sorted(m for chain in chains for m in chain) == matches
+        top = chains[0]
+        assert 80 * len(top) - sum(top[-1]) + sum(top[0]) == max(best.values())
+
+
 def test_a_repeated_word_gives_one_run():
     words = np.full(900, 7, np.uint64)
     assert [len(x) for x in fuzzy_passages.shared_runs(words, np.arange(900), 50)] == [1, 1]
