@@ -1,12 +1,12 @@
 """Sharding along a Hilbert curve over several metadata columns.
 
-Each column is cut into quantiles, the cells get their position on a Hilbert curve, and
+Each column is cut into quantiles (texts: of their different values), the cells get their position on a Hilbert curve, and
 the sorted curve is cut into shards whose row counts differ by at most one.  Neighbours on
 the curve are alike in every dimension, so each shard covers a narrow range of all columns
 and a filter on any of them skips most files.
 
 Odd input: nulls take the lowest cell; ties on the curve follow the ``ties`` columns, so
-equal texts stay side by side; repeated rows are placed each; input columns named ``shard``
+equal texts of one cell stay side by side; repeated rows are placed each; input columns named ``shard``
 or ``slot`` are replaced; an empty table gives an empty result.
 """
 
@@ -62,50 +62,69 @@ def curve_index(cells: list[Column], bits: int) -> Column:
                        descend, lambda state: state["index"])
 
 
-def as_number(df: DataFrame, name: str) -> Column:
-    """An order-preserving number: texts by their first six bytes."""
-    kind = df.schema[name].dataType
-    if isinstance(kind, (T.NumericType, T.BooleanType, T.TimestampType)):
-        return F.col(name).cast("double")
-    if isinstance(kind, T.DateType):
-        return F.unix_date(name).cast("double")
-    start = F.substring(F.encode(F.col(name).cast("string"), "UTF-8"), 1, 6)
-    return F.conv(F.rpad(F.hex(start), 12, "0"), 16, 10).cast("double")
+def numbered(df: DataFrame, order: list[str], name: str) -> tuple[DataFrame, Column, int]:
+    """``df`` written in order, an expression for each row's rank from 0, and the number of rows.
 
-
-def quantile(number: Column, bounds: list[float]) -> Column:
-    """How many of the bounds lie below a number; 0 for null."""
-    cuts = F.array(*map(F.lit, sorted(set(bounds)))).cast("array<double>")
-    return F.when(number.isNull(), 0).otherwise(F.size(F.filter(cuts, lambda bound: bound < number)))
-
-
-def hilbert_shards(df: DataFrame, dimensions: list[str], n_shards: int, ties: list[str], bits: int = 5) -> DataFrame:
-    """``df`` with ``shard`` (0 to ``n_shards`` - 1) and ``slot``, its place in the shard from 0.
-
-    One range shuffle orders the rows; a row's rank is its place in its partition plus the
-    rows of the partitions before.  The ordered rows are written once, because ranks must
-    not change when a task is repeated.
+    One range shuffle orders the rows; a row's rank is its place in its partition plus the rows
+    of the partitions before.  The ordered rows are written, because ranks must not change when a
+    task is repeated.
     """
-    df = without(df, ("shard", "slot"))
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    numbers = [as_number(df, d) for d in dimensions]
-    cuts = df.agg(*[F.percentile_approx(n, shares, 1000).alias(str(i)) for i, n in enumerate(numbers)]).first()
-    cells = [quantile(number, bounds or []) for number, bounds in zip(numbers, cuts)]
-    order = ["_curve", *ties]
-    placed = written(
-        df.withColumn("_curve", curve_index(cells, bits)).repartitionByRange(*order).sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_place", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)), "curve-order")
-    counts = {r["_part"]: r["count"] for r in placed.groupBy("_part").count().collect()}  # one row per partition
+    placed = written(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+                     .withColumn("place", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)), name)
+    counts = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}  # one row per partition
     total, before = 0, {}
     for part in sorted(counts):
         before[part], total = total, total + counts[part]
     offsets = F.array(*[F.lit(before.get(p, 0)).cast("long") for p in range(max(counts, default=0) + 1)])
-    shard = F.expr(f"_rank * {n_shards} div {max(total, 1)}")
-    return (placed.withColumn("_rank", F.get(offsets, F.col("_part")) + F.col("_place"))
-            .withColumn("shard", shard.cast("int"))
-            .withColumn("slot", F.expr(f"_rank - (shard * {total}L + {n_shards - 1}) div {n_shards}"))
-            .drop("_curve", "_part", "_place", "_rank"))
+    return placed, F.get(offsets, F.col("part")) + F.col("place"), total
+
+
+def text_bounds(df: DataFrame, name: str, cells: int) -> list[tuple[str, int]]:
+    """Texts at which a new cell begins, and its number, so that different values spread evenly over the cells.
+
+    Whole values are compared, so a long common start does not make them one.  At most
+    ``cells`` - 1 texts reach the driver.
+    """
+    values = df.select(F.col(f"`{name}`").cast("string").alias("value")).where("value is not null").distinct()
+    placed, rank, total = numbered(values, ["value"], "text-values")
+    firsts = placed.groupBy(F.floor(rank * cells / max(total, 1)).alias("cell")).agg(F.min("value").alias("value"))
+    return [(r["value"], r["cell"]) for r in sorted(firsts.where("cell > 0").collect(), key=lambda r: r["cell"])]
+
+
+def cells_of(df: DataFrame, dimensions: list[str], bits: int) -> list[Column]:
+    """Each dimension cut into ``2**bits`` cells; null takes the lowest."""
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    numbers = {}
+    for name in dimensions:
+        kind = df.schema[name].dataType
+        if isinstance(kind, (T.NumericType, T.BooleanType, T.TimestampType)):
+            numbers[name] = F.col(f"`{name}`").cast("double")
+        elif isinstance(kind, T.DateType):
+            numbers[name] = F.unix_date(f"`{name}`").cast("double")
+    cuts = df.agg(F.lit(0), *[F.percentile_approx(n, shares, 1000).alias(name) for name, n in numbers.items()]).first()
+    bounds = dict(zip(numbers, cuts[1:]))
+    cells = []
+    for name in dimensions:
+        if name in numbers:
+            value = numbers[name]
+            cell = F.size(F.filter(F.array(*map(F.lit, bounds[name] or [])).cast("array<double>"), lambda bound: bound < value))
+        else:
+            value, firsts = F.col(f"`{name}`").cast("string"), text_bounds(df, name, 1 << bits)
+            passed = F.size(F.filter(F.array(*[F.lit(text) for text, _ in firsts]).cast("array<string>"), lambda first: first <= value))
+            cell = F.get(F.array(F.lit(0), *[F.lit(number) for _, number in firsts]), passed)
+        cells.append(F.when(value.isNull(), 0).otherwise(cell))
+    return cells
+
+
+def hilbert_shards(df: DataFrame, dimensions: list[str], n_shards: int, ties: list[str], bits: int = 5) -> DataFrame:
+    """``df`` with ``shard`` (0 to ``n_shards`` - 1) and ``slot``, its place in the shard from 0."""
+    df = without(df, ("shard", "slot"))
+    keys = [F.col(f"`{name}`").alias(f"tie{i}") for i, name in enumerate(ties)]
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), curve_index(cells_of(df, dimensions, bits), bits).alias("curve"), *keys)
+    placed, rank, total = numbered(rows, ["curve", *[f"tie{i}" for i in range(len(ties))]], "curve-order")
+    sharded = placed.select("row", rank.alias("rank")).withColumn("shard", F.expr(f"rank * {n_shards} div {max(total, 1)}").cast("int"))
+    slot = F.expr(f"rank - (shard * {total}L + {n_shards - 1}) div {n_shards}")
+    return sharded.select(*[F.col("row")[c].alias(c) for c in df.columns], "shard", slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

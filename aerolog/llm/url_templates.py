@@ -48,19 +48,29 @@ def ruled(rules: list[Rule]) -> Column:
     return found
 
 
-def path_templates(pages: DataFrame, levels: int, min_pages: int, min_share: float) -> DataFrame:
-    """Add ``template``: the path with variable segments as ``*``, and ``**`` for what lies deeper than ``levels``."""
-    pages = pages.withColumn("_segments", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.lit(""))
-    for level in range(levels):
-        pages = pages.withColumn("_segment", F.get("_segments", F.lit(level)))
-        counts = written(pages.where(F.col("_segment").isNotNull()).groupBy("host", "template", "_segment").count(), "segment-counts")
-        branch = counts.groupBy("host", "template").agg(F.sum("count").alias("all"))
-        steady = written(counts.join(branch, ["host", "template"]).where((F.col("count") >= min_pages) & (F.col("count") >= min_share * F.col("all")))
-                         .select("host", "template", "_segment", F.lit(True).alias("_steady")), "steady-segments")
-        name = F.when(F.col("_segment").isNull(), "").when(F.col("_steady"), F.concat(F.lit("/"), "_segment")).otherwise("/*")
-        pages = pages.join(steady, ["host", "template", "_segment"], "left").withColumn("template", F.concat("template", name)).drop("_steady")
-    deeper = F.when(F.size("_segments") > levels, "/**").otherwise("")
-    return pages.withColumn("template", F.concat("template", deeper)).drop("_segments", "_segment")
+def path_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """Add ``template``: the path with variable segments as ``*``.
+
+    Different paths are counted once and then followed level by level, as deep as any branch
+    still holds ``min_pages`` pages; further down every segment is variable.
+    """
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
+    paths = pages.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages")).withColumns({"segments": segments, "template": F.lit("")})
+    level = 0
+    while True:
+        paths = written(paths.withColumn("segment", F.get("segments", F.lit(level))), "path-templates")
+        counts = written(paths.where("segment is not null").groupBy("host", "template", "segment").agg(F.sum("pages").alias("n")), "segment-counts")
+        branches = counts.groupBy("host", "template").agg(F.sum("n").alias("all")).where(F.col("all") >= min_pages)
+        if branches.isEmpty():
+            break
+        steady = (counts.where(F.col("n") >= min_pages).join(branches, ["host", "template"]).where(F.col("n") >= min_share * F.col("all"))
+                  .select("host", "template", "segment", F.lit(True).alias("steady")))
+        name = F.when(F.col("segment").isNull(), "").when(F.col("steady"), F.concat(F.lit("/"), "segment")).otherwise("/*")
+        paths = (paths.join(steady, ["host", "template", "segment"], "left")
+                 .select("host", "path", "pages", "segments", F.concat("template", name).alias("template")))
+        level += 1
+    rest = F.repeat(F.lit("/*"), F.greatest(F.size("segments") - level, F.lit(0)))
+    return pages.join(paths.select("host", "path", F.concat("template", rest).alias("template")), ["host", "path"])
 
 
 def template_purity(labels: DataFrame, weight: float) -> DataFrame:
@@ -81,13 +91,13 @@ def template_purity(labels: DataFrame, weight: float) -> DataFrame:
     return written(judged.join(pools, "host", "left").select("host", "template", ((k + weight * prior) / (n + weight)).alias("blocked_share")), "template-purity")
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", levels: int = 3, min_pages: int = 3, min_share: float = 0.05,
+def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", min_pages: int = 3, min_share: float = 0.05,
                weight: float = 5.0, limit: float = 0.8) -> DataFrame:
     """``pages`` with host, path, the deciding ``rule`` if any, ``verdict`` (allow or block), template and ``blocked_share``."""
     pages = without(pages, set(RESULTS) - {url.lower()})
     host, path = host_and_path(F.col(url))
     pages = pages.withColumns({"host": host, "path": path}).withColumn("_ruled", ruled(rules))
-    pages = path_templates(pages, levels, min_pages, min_share)
+    pages = path_templates(pages, min_pages, min_share)
     labels = pages.where("_ruled is not null").select("host", "template", (F.col("_ruled.verdict") == "block").cast("int").alias("blocked"))
     learnt = F.when(F.col("blocked_share") >= limit, "block").otherwise("allow")
     return (pages.join(template_purity(labels, weight), ["host", "template"], "left")

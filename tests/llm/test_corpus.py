@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aerolog.llm import fuzzy_passages, hilbert_shards, queries, shingle_join, source_mix, url_templates
@@ -142,6 +143,14 @@ def test_template_with_blocked_labels_rejects_other_pages(spark):
     assert {r["url"]: r["verdict"] for r in judged} == {"http://a.org/spam/0": "block", "http://b.org/spam/0": "allow"}
 
 
+def test_branches_that_part_deep_down_get_their_own_verdicts(spark):
+    rules = [url_templates.Rule(verdict, "a.org", f"/1/2/3/4/{kind}/{n}") for kind, verdict in (("spam", "block"), ("news", "allow")) for n in range(1, 10)]
+    urls = [f"http://a.org/1/2/3/4/{kind}/{n}" for kind in ("spam", "news") for n in [0, *range(100, 1000, 7)]]
+    judged = url_templates.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).where("rule is null").collect()
+    assert {(r["url"], r["verdict"], r["template"]) for r in judged} == {
+        ("http://a.org/1/2/3/4/spam/0", "block", "/1/2/3/4/spam/*"), ("http://a.org/1/2/3/4/news/0", "allow", "/1/2/3/4/news/*")}
+
+
 def test_mix_meets_its_targets(documents, texts, no_documents):
     rows = source_mix.mix(documents, [5, 2, 1]).collect()
     assert {r["doc_id"]: r["size"] for r in rows} == {i: len(brute.WORD.findall(t or "")) for i, t in texts.items()}
@@ -169,8 +178,6 @@ def test_blocks_go_to_the_highest_quotients(spark):
 
 @pytest.mark.parametrize("dims", [2, 3])
 def test_curve_visits_neighbours(spark, dims):
-    from pyspark.sql import functions as F
-
     side = spark.range(8)
     cells = side.toDF("c0")
     for i in range(1, dims):
@@ -191,7 +198,27 @@ def test_shards_are_equal_and_gapless(documents, no_documents):
     assert hilbert_shards.hilbert_shards(no_documents, ["source"], 7, ["doc_id"]).collect() == []
 
 
+def test_texts_with_a_long_common_start_are_kept_apart(spark):
+    """Each of four sources lies in few of 16 shards, whatever their names begin with; clashing column names survive."""
+    for name in ("concat('https://common.example/', id % 4)", "concat(id % 4, '-common')"):
+        rows = spark.range(400).selectExpr("id", f"{name} as `the.source`", "id % 7 as rank", "id as part")
+        placed = hilbert_shards.hilbert_shards(rows, ["the.source", "rank"], 16, ["id"]).collect()
+        assert len({(r["the.source"], r["shard"]) for r in placed}) <= 24
+        assert all((r["rank"], r["part"]) == (r["id"] % 7, r["id"]) for r in placed)
+
+
+def test_written_shards_cover_narrow_ranges(spark, scratch):
+    """A file per shard, and most of them hold no value of a small range in either dimension."""
+    rows = spark.range(4096).selectExpr("id", "id % 64 as a", "id div 64 as b")
+    hilbert_shards.write_shards(hilbert_shards.hilbert_shards(rows, ["a", "b"], 16, ["id"]), f"{scratch}/shards")
+    ranges = spark.read.parquet(f"{scratch}/shards").groupBy("shard").agg(*[F.expr(f"{f}({c}) as {f}_{c}") for f in ("min", "max") for c in "ab"]).collect()
+    assert len(ranges) == 16
+    for c in "ab":
+        assert sum(r[f"min_{c}"] <= 5 and r[f"max_{c}"] >= 3 for r in ranges) <= 5
+
+
 def test_pipeline_stages(spark, documents, texts, scratch):
+    documents = documents.withColumn("a.b", F.lit(1))
     documents.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, " ".join(texts[0].split(" ")[:40]))], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
     result = corpus_pipeline.run(spark, scratch)
