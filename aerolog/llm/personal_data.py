@@ -9,12 +9,13 @@ each candidate.
 
 Odd input: a null text is empty; repeated rows are scanned each; an input column named
 ``personal`` is replaced; an empty table gives an empty result.  The patterns neither
-backtrack nor recurse over long runs.  Placing the matches costs the square of their number in one text.
+backtrack nor recurse over long runs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,26 +41,51 @@ GAZETTEER = (r"(?i)(?:com|org|net|edu|gov|info|de|fr|es|uk|eu|io)$|^\(?(?:212|21
 #: Labelers on the 40 characters in front.
 CONTEXT = (r"(?i)\b(?:call|phone|tel|telephone|mobile|cell|fax|contact|reach|e-?mail|write to|ssn|social security|identity)\b", r"(?i)\b(?:order|invoice|isbn|version|serial|part|item|model|ref|case|ticket)\b")
 LABELERS = ("shape", "gazetteer", "context")
+#: Numbers that are summed step by step before their sums are.
+BLOCK = 128
+
+
+def named(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def totals(numbers: Column) -> Column:
+    """Sum of the numbers up to each place of a short array; the array grows by a copy at each step."""
+    none = F.expr("cast(array() as array<bigint>)")
+    return F.aggregate(numbers, none, lambda sums, n: F.concat(sums, F.array(F.coalesce(F.get(sums, F.size(sums) - 1), F.lit(0)) + n)))
+
+
+def running_totals(numbers: Column) -> Column:
+    """Sum of the numbers up to each place, added up in blocks so that no long array grows step by step."""
+    def within(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(numbers) - 1, F.lit(0)), F.lit(BLOCK))
+        return F.transform(starts, lambda start: totals(F.slice(numbers, start + 1, F.lit(BLOCK))))
+
+    def joined(blocks: Column) -> Column:
+        ends = totals(F.transform(blocks, lambda b: F.coalesce(F.get(b, F.size(b) - 1), F.lit(0))))
+        return F.flatten(F.zip_with(blocks, ends, lambda b, end: F.transform(b, lambda n: n + end - F.get(b, F.size(b) - 1))))
+
+    return named(numbers, lambda numbers: named(within(numbers), joined))
 
 
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches: start, end, the match and up to 40 characters before it.
 
-    The pieces between the matches give their places: a match starts where the lengths of
-    all earlier pieces and matches end.
+    The pieces between the matches give their places: a match ends where the lengths of all
+    pieces and matches up to it end.
     """
-    pairs = F.transform(F.arrays_zip(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))),
-                        lambda pair: F.struct(pair["0"].alias("before"), pair["1"].alias("match")))
-    none = "cast(array() as array<struct<start:bigint,end:bigint,match:string,before:string>>)"
-
-    def place(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["before"])
-        end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"), F.right(pair["before"], F.lit(40)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    found = F.filter(pairs, lambda pair: pair["match"].isNotNull())  # no match follows the last piece
-    return F.aggregate(found, F.struct(F.lit(0).cast("long").alias("at"), F.expr(none).alias("spans")), place, lambda state: state["spans"])
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pairs = F.transform(F.arrays_zip(F.split(text, pattern, -1), found),
+                        lambda pair: F.struct(F.length(pair["0"]).alias("skipped"), F.right(pair["0"], F.lit(40)).alias("before"), pair["1"].alias("match")))
+    pairs = F.filter(pairs, lambda pair: pair["match"].isNotNull())  # no match follows the last piece
+
+    def place(pairs: Column) -> Column:
+        ends = running_totals(F.transform(pairs, lambda pair: (pair["skipped"] + F.length(pair["match"])).cast("long")))
+        return F.zip_with(pairs, ends, lambda pair, end: F.struct((end - F.length(pair["match"])).alias("start"), end.alias("end"), pair["match"].alias("match"),
+                                                                  pair["before"].alias("before")))
+
+    return named(pairs, place)
 
 
 def luhn(digits: Column) -> Column:
