@@ -19,7 +19,7 @@ NEEDED = ("doc_id", "text", "lang", "source", "n_chars")
 
 def packed(docs: DataFrame) -> DataFrame:
     """The columns that stages read, and all others in one, where no result can take their names."""
-    return docs.select(*NEEDED, F.struct(F.lit(0).alias("_"), *[docs[c] for c in docs.columns if c not in NEEDED]).alias("_others"))
+    return docs.select(*NEEDED, F.struct(F.lit(0).alias("_"), *[docs[f"`{c}`"] for c in docs.columns if c not in NEEDED]).alias("_others"))
 
 
 def unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
