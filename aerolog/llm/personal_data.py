@@ -4,8 +4,9 @@ Spans in an unmistakable format are always reported.  Looser formats (spelled-ou
 addresses, national phone and identity numbers) are candidates on which labelers vote: the
 number's shape, gazetteers of endings and prefixes, and the words in front.  Expectation
 maximisation over the counts of all vote patterns estimates how reliable each labeler is
-without any labels; the same estimates form the naive Bayes classifier that decides about
-each candidate.
+without any labels.  These estimates say how likely every candidate is, and with that a naive
+Bayes classifier learns from the candidates' form and the words in front of them.  It decides
+about those for which the labelers speak on balance.
 
 Odd input: a null text is empty; repeated rows are scanned each; an input column named
 ``personal`` is replaced; an empty table gives an empty result.  The patterns neither
@@ -20,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolog.llm.tables import without
+from aerolog.llm.tables import without, written
 
 # Each pattern starts at the front of a run of its characters or where the last match ended;
 # starting inside a run could not succeed where its front has failed.
@@ -41,6 +42,8 @@ GAZETTEER = (r"(?i)(?:com|org|net|edu|gov|info|de|fr|es|uk|eu|io)$|^\(?(?:212|21
 #: Labelers on the 40 characters in front.
 CONTEXT = (r"(?i)\b(?:call|phone|tel|telephone|mobile|cell|fax|contact|reach|e-?mail|write to|ssn|social security|identity)\b", r"(?i)\b(?:order|invoice|isbn|version|serial|part|item|model|ref|case|ticket)\b")
 LABELERS = ("shape", "gazetteer", "context")
+#: Hashed features of the classifier; its weights are one row each.
+FEATURES = 4096
 #: Numbers that are summed step by step before their sums are.
 BLOCK = 128
 
@@ -120,11 +123,19 @@ def vote(value: Column, patterns: tuple[str, str]) -> Column:
     return value.rlike(patterns[0]).cast("int") - value.rlike(patterns[1]).cast("int")
 
 
+def features(match: Column, before: Column, kind: str) -> Column:
+    """Hashed form of a match (digits as 0, letters as a) and the three words in front of it."""
+    form = F.regexp_replace(F.regexp_replace(match, "[0-9]", "0"), "[A-Za-z]+", "a")
+    words = F.slice(F.reverse(F.regexp_extract_all(F.lower(before), F.lit("[a-z]+"), F.lit(0))), 1, 3)
+    return F.array_distinct(F.transform(F.concat(F.array(form), words), lambda f: F.pmod(F.xxhash64(F.lit(kind), f), F.lit(FEATURES)).cast("int")))
+
+
 def labelled(found: Column, kind: str) -> Column:
-    """Loose matches of one kind with the labelers' votes."""
+    """Loose matches of one kind with the labelers' votes and the classifier's features."""
     return F.transform(found, lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-        F.array(vote(s["match"], SHAPE), vote(s["match"], GAZETTEER), vote(s["before"], CONTEXT)).alias("votes")))
+        F.array(vote(s["match"], SHAPE), vote(s["match"], GAZETTEER), vote(s["before"], CONTEXT)).alias("votes"),
+        features(s["match"], s["before"], kind).alias("features")))
 
 
 def candidates(text: Column) -> Column:
@@ -165,17 +176,38 @@ def in_order(spans: Column) -> Column:
     return F.transform(F.sort_array(placed), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["sure"].alias("sure")))
 
 
+def likelihood(constant: float, by_kind: dict[str, float], by_vote: list[list[float]]) -> Column:
+    """How likely a candidate is personal data by the votes on it."""
+    score = F.lit(constant)
+    for kind, weight in by_kind.items():
+        score = score + F.when(F.col("kind") == kind, weight).otherwise(0.0)
+    for i, weights in enumerate(by_vote):
+        score = score + F.get(F.array(*map(F.lit, weights)), F.get("votes", F.lit(i)) + 1)
+    return 1 / (1 + F.exp(-score))
+
+
+def train(found: DataFrame, likely: Column) -> tuple[float, list[float]]:
+    """Log odds of the classifier: a constant and one per feature, from candidates that count for both classes by their likelihood."""
+    weighed = found.select(likely.alias("yes"), (1 - likely).alias("no"), F.explode(F.concat("features", F.array(F.lit(FEATURES)))).alias("feature"))
+    sums = {r["feature"]: (r["yes"], r["no"]) for r in weighed.groupBy("feature").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")).collect()}
+    yes, no = sums.pop(FEATURES, (0.0, 0.0))  # stands for every candidate
+    weights = [0.0] * FEATURES
+    for feature, (with_yes, with_no) in sums.items():
+        weights[feature] = round(math.log((with_yes + 1) / (yes + 2)) - math.log((with_no + 1) / (no + 2)), 6)
+    return math.log((yes + 1) / (no + 1)), weights
+
+
 def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with ``personal``: spans in characters with their kind and whether the format alone was ``sure``."""
     documents = without(documents, {"personal"} - {text.lower()})
     content = F.coalesce(F.col(text), F.lit(""))
-    counted = (documents.select(F.inline(candidates(content))).groupBy("kind", "votes").count().collect())  # at most 81 patterns
-    constant, by_kind, by_vote = estimate(sorted((r["kind"], tuple(r["votes"]), r["count"]) for r in counted))
+    found = written(documents.select(F.inline(candidates(content))).select("kind", "votes", "features"), "loose-spans")
+    counted = found.groupBy("kind", "votes").count().collect()  # at most 81 patterns
+    constant, weights = train(found, likelihood(*estimate(sorted((r["kind"], tuple(r["votes"]), r["count"]) for r in counted))))
+    table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<double>")
 
     def accepted(c: Column) -> Column:
-        score = F.lit(constant) + F.get(F.array(*[F.lit(by_kind[k]) for k in sorted(by_kind)]), F.array_position(F.array(*map(F.lit, sorted(by_kind))), c["kind"]).cast("int") - 1)
-        for i, weights in enumerate(by_vote):
-            score = score + F.get(F.array(*map(F.lit, weights)), F.get(c["votes"], F.lit(i)) + 1)
+        score = F.aggregate(c["features"], F.lit(constant), lambda total, feature: total + F.get(table, feature))
         agreeing = F.aggregate(c["votes"], F.lit(0), lambda total, v: total + v)
         return (score > 0) & (agreeing > 0)
 

@@ -53,6 +53,14 @@ def test_labeler_reliability_decides_about_loose_spans(spark):
     assert all([s["kind"] for s in r["personal"]] == (["phone"] if r["doc_id"] < 30 else []) for r in found)
 
 
+def test_classifier_learns_from_the_words_in_front(spark):
+    """The labelers say the same about both last numbers; only what stood before other numbers tells them apart.  All are made up."""
+    texts = ["please call (212) 555-0134 today"] * 60 + ["in stock: order 123-456-7890 today"] * 60 + ["in stock: 312-555-0199", "please, (312) 555-0199"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["personal"] for r in personal_data.find_personal_data(rows).collect()}
+    assert {i for i, spans in found.items() if spans} == {*range(60), 121}
+
+
 def test_secrets(documents, texts, no_documents):
     rows = {r["doc_id"]: r["secrets"] for r in secret_scan.find_secrets(documents).collect()}
     assert {i: spans(found, "general") for i, found in rows.items()} == {i: brute.secrets(t) for i, t in texts.items()}
