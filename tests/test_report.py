@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from aerolog.functions import means
 from aerolog.functions.timezones import day_bounds, day_minutes, parse_day
 from aerolog.operators import report
 from tests.cases import nodes_df, readings_df
@@ -167,3 +168,10 @@ def test_positions_of_a_period_run_on_over_ranges(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = sorted(got, key=lambda r: (r.floor, r.known, r.node if not r.known else 0, r.node_lbl, r.node))
     assert [r.position for r in want] == list(range(1, 501))
+
+
+def test_sums_of_the_largest_values_are_exact(spark):
+    values = [2**63 - 1, 2**63 - 1, -2**63, -5, None, 7, 2**63 - 1]
+    rows = spark.createDataFrame([(1, v) for v in values] + [(2, None)], "k int, v long")
+    found = {r["k"]: r["total"] for r in rows.groupBy("k").agg(means.exact_sum("v").alias("total")).collect()}
+    assert found == {1: sum(v for v in values if v is not None), 2: None}
