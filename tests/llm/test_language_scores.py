@@ -62,6 +62,21 @@ def test_held_out_text_in_order_is_likelier_than_shuffled(spark):
         assert found[i]["score"] > found[i]["base_score"] and found[i]["score"] > found[i + 1000]["score"]
 
 
+def test_rounds_train_on_every_window_of_learning_texts_once():
+    """Also where there are millions: two texts in three are to learn from, of 5 to 3000 words with one subword each."""
+    draw = np.random.default_rng(3)
+    lengths = draw.integers(5, 3000, 300)
+    row = {"lengths": lengths, "learns": np.arange(300) % 3 > 0, "at": draw.integers(0, 900, lengths.sum()), "n_pieces": np.ones(900, int), "pieces": np.arange(900)}
+    symbols = lm.symbols_from(np.ones(901))
+    rounds = [[x for part in language_scores.learning_windows(row, symbols, turn) for x in lm.batches([part])] for turn in range(language_scores.ROUNDS)]
+    found = sorted(inputs.tobytes() + told.tobytes() for own in rounds for batch in own for inputs, told in zip(*batch))
+    texts = [np.append(ids, 900) for ids in np.split(row["at"], np.cumsum(lengths)[:-1])]
+    wanted = [lm.windows(symbols.of[text]) for text, learns in zip(texts, row["learns"]) if learns]
+    assert found == sorted(x.tobytes() + y.tobytes() for inputs, told in wanted for x, y in zip(inputs, told))
+    sizes = [sum(len(told) for _, told in own) for own in rounds]
+    assert max(sizes) - min(sizes) <= 1
+
+
 @pytest.fixture(scope="module")
 def small_model():
     draw = np.random.default_rng(1)
