@@ -39,6 +39,24 @@ def test_base_scores(documents, texts, monkeypatch, chunk_bytes):
         assert abs(same.setdefault(texts[r["doc_id"]] or "", r["score"]) - r["score"]) < 1e-6 * abs(r["score"])
 
 
+def test_word_totals_lie_in_few_rows_in_the_order_of_the_words(spark, monkeypatch):
+    """One row for every word would take several times the disk of the texts."""
+    monkeypatch.setattr(language_scores, "CHUNK_BYTES", 20_000)
+    rows = [(i, i % 3 > 0, " ".join(f"w{i * 7 % 50 + j}" for j in range(500))) for i in range(60)] + [(60, True, None)]
+    chunks = language_scores.packed(spark.createDataFrame(rows, "key long, learns boolean, text string").coalesce(2), language_scores.load_ranks())
+    totals = language_scores.word_totals(chunks)
+    counts = Counter(word for _, learns, text in rows if learns and text for word in text.split())
+    assert totals.agg(F.sum("own")).first()[0] == len(counts)
+    found = {}
+    for r in totals.orderBy("chunk", "range").collect():
+        found.setdefault(r["chunk"], []).extend(r["totals"])
+    packed = chunks.collect()
+    assert len(packed) > 2 and totals.count() < sum(len(r["words"]) for r in packed) / 4
+    for r in packed:
+        words = [word for key in r["keys"] for word in (rows[key][2] or "").split()]
+        assert [found[r["chunk"]][place] for place in r["at"]] == [counts[word] for word in words]
+
+
 def test_no_texts_and_none_to_learn_from(documents, no_documents):
     assert language_scores.score_texts(no_documents, "doc_id", "text", F.expr(LEARN)).collect() == []
     rows = language_scores.score_texts(documents, "doc_id", "text", F.lit(None).cast("boolean")).collect()
