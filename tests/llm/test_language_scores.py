@@ -95,6 +95,15 @@ def test_rounds_train_on_every_window_of_learning_texts_once():
     assert max(sizes) - min(sizes) <= 1
 
 
+def test_windows_of_many_texts_are_those_of_each():
+    draw = np.random.default_rng(6)
+    texts = [np.append(draw.integers(0, 900, n), 900) for n in [0, 15, 16, 31, 0, *draw.integers(0, 80, 400)]]
+    inputs, told = (np.concatenate(x) for x in zip(*map(lm.windows, texts)))
+    for first, step in ((0, 1), (0, 2), (1, 2)):
+        found = lm.windows(np.concatenate(texts), np.array([len(text) for text in texts]), first, step)
+        assert np.array_equal(found[0], inputs[first::step]) and np.array_equal(found[1], told[first::step])
+
+
 @pytest.fixture(scope="module")
 def small_model():
     draw = np.random.default_rng(1)
